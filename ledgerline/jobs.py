@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline import session
 from ledgerline.functions.timestamps import parse_instant
 from ledgerline.operators import dedup, intervals, normalize, pricing, quality
+from ledgerline.operators import records as records_ops
 from ledgerline.operators.keys import with_surrogate_key
 from ledgerline.plans import accounts, balances, companies, countries, monitoring
 from ledgerline.sources.feeds import Feeds
+from ledgerline.streaming import jobs as streams
+from ledgerline.warehouse import pipeline, views
+from ledgerline.warehouse.snapshot import BalanceSnapshot
+from ledgerline.warehouse.store import Warehouse
 
 DEFAULT_MONTH = "2023-03"
 DEFAULT_RANGE = ("2023-03-01T00:00:00Z", "2023-03-31T23:59:59.999999Z")
@@ -280,3 +285,190 @@ def keyset_page(spark: SparkSession, folder: str, rail: str = "sepa",
 
 def trade_id_lookup(spark: SparkSession, folder: str, trade_id: str | None = None) -> DataFrame:
     return intervals.trade_id_lookup(Inputs(spark, folder).normalized, trade_id)
+
+
+# Landed pages
+
+def json_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    records, _ = records_ops.split_pages(Feeds(spark, folder).pages)
+    return records_ops.record_text(records)
+
+
+def failed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    _, failed = records_ops.split_pages(Feeds(spark, folder).pages)
+    return failed
+
+
+def company_scan(spark: SparkSession, folder: str) -> DataFrame:
+    records, _ = records_ops.split_pages(Feeds(spark, folder).pages)
+    return normalize.company_accounts(records_ops.company_records(records))
+
+
+def rate_scan(spark: SparkSession, folder: str) -> DataFrame:
+    records, _ = records_ops.split_pages(Feeds(spark, folder).pages)
+    return records_ops.rate_records(records)
+
+
+def validate_records(spark: SparkSession, folder: str) -> DataFrame:
+    records, _ = records_ops.split_pages(Feeds(spark, folder).pages)
+    return records_ops.validate_records(records)
+
+
+def json_inferred_scan(spark: SparkSession, folder: str, feed: str = "transactions/swift") -> DataFrame:
+    records, _ = records_ops.split_pages(Feeds(spark, folder).pages)
+    return records_ops.inferred_records(records, feed)
+
+
+# Stored tables. Each run works in a fresh warehouse folder below the
+# session's checkpoint folder, so reruns are independent and repeatable.
+
+def _warehouse(spark: SparkSession, name: str) -> Warehouse:
+    session.ensure_utc(spark)
+    wh = Warehouse(spark, session.fresh_folder(spark, name))
+    wh.bootstrap()
+    return wh
+
+
+def _rails(feeds: Feeds) -> dict[str, DataFrame]:
+    return {"sepa": feeds.sepa, "swift": feeds.swift}
+
+
+def refresh_companies(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "refresh-companies")
+    wh.refresh_companies(Feeds(spark, folder).companies)
+    return wh.company()
+
+
+def refresh_rates(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "refresh-rates")
+    wh.refresh_rates(Feeds(spark, folder).rates)
+    return wh.rate()
+
+
+def _load_month(spark: SparkSession, folder: str, rail: str, month: str) -> DataFrame:
+    wh = _warehouse(spark, f"load-{rail}")
+    feeds = Feeds(spark, folder)
+    wh.load_month(_rails(feeds)[rail], rail, month)
+    return wh.partition(rail, month)
+
+
+def load_sepa_month(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return _load_month(spark, folder, "sepa", month)
+
+
+def load_swift_month(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return _load_month(spark, folder, "swift", month)
+
+
+def monthly_load(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """The monthly run: bootstrap, refresh both snapshots, load both rails
+    for ``month``; returns rows read, written and quarantined per feed."""
+    wh = _warehouse(spark, "monthly-load")
+    feeds = Feeds(spark, folder)
+    wh.refresh_companies(feeds.companies)
+    wh.refresh_rates(feeds.rates)
+    wh.load_months(_rails(feeds), month, month)
+    return pipeline.load_report(wh, feeds, month)
+
+
+def monthly_backfill(spark: SparkSession, folder: str, first: str = "2021-01",
+                     last: str = "2024-12") -> DataFrame:
+    wh = _warehouse(spark, "backfill")
+    wh.backfill(_rails(Feeds(spark, folder)), first, last)
+    return wh.transactions()
+
+
+def interval_delete(spark: SparkSession, folder: str, start: str = "2023-03-10T00:00:00Z",
+                    end: str = "2023-03-20T23:59:59.999999Z") -> DataFrame:
+    wh = _warehouse(spark, "interval-delete")
+    wh.backfill(_rails(Feeds(spark, folder)))
+    wh.interval_delete(parse_instant(start), parse_instant(end))
+    return wh.transactions()
+
+
+def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "views")
+    feeds = Feeds(spark, folder)
+    wh.refresh_companies(feeds.companies)
+    wh.refresh_rates(feeds.rates)
+    wh.backfill(_rails(feeds))
+    views.publish_views(wh)
+    return views.view_row_counts(spark)
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "reconcile")
+    feeds = Feeds(spark, folder)
+    wh.backfill(_rails(feeds))
+    return wh.reconcile(Inputs(spark, folder).normalized)
+
+
+def balance_snapshot_merge(spark: SparkSession, folder: str, first: str = "2021-01",
+                           last: str = "2024-12") -> DataFrame:
+    i = Inputs(spark, folder)
+    snap = BalanceSnapshot(spark, session.fresh_folder(spark, "balance-snapshot"))
+    snap.merge_months(pricing.transaction_enriched(i.normalized, i.rates), first, last)
+    return snap.table()
+
+
+# Streams. The landed feed tables are read as landing folders; each job runs
+# until the available input is drained, then runs again from its checkpoint
+# (a restart, which must neither lose nor repeat rows).
+
+def _table_pattern(folder: str, name: str) -> str:
+    """A file pattern matching one landed table, whether a file or a folder of
+    files (the stream source takes patterns, not single files)."""
+    return f"{folder}/{name}.parque[t]"
+
+
+def _landing(folder: str) -> dict[str, str]:
+    return {"sepa": _table_pattern(folder, "sepa_feed"), "swift": _table_pattern(folder, "swift_feed")}
+
+
+def _stream_paths(spark: SparkSession, name: str) -> streams.StreamPaths:
+    session.ensure_utc(spark)
+    return streams.StreamPaths(session.fresh_folder(spark, name))
+
+
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _stream_paths(spark, "ingest")
+    for _ in range(2):
+        streams.ingest(spark, _landing(folder), paths)
+    return streams.raw_table(spark, paths)
+
+
+def streaming_account_balance(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _stream_paths(spark, "stream-balance")
+    rates = Inputs(spark, folder).rates
+    for _ in range(2):
+        streams.account_balances(spark, _landing(folder), rates, paths)
+    return streams.balance_table(spark, paths)
+
+
+def streaming_country_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _stream_paths(spark, "stream-countries")
+    rates = Inputs(spark, folder).rates
+    for _ in range(2):
+        streams.country_interactions(spark, _landing(folder), rates, paths)
+    return spark.read.parquet(paths.output("pairs")).select("account", "interaction_country")
+
+
+def streaming_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _stream_paths(spark, "stream-volume")
+    for _ in range(2):
+        streams.monthly_volume(spark, _landing(folder), paths)
+    return streams.volume_table(spark, paths)
+
+
+def streaming_dedup_payments(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _stream_paths(spark, "stream-dedup")
+    for _ in range(2):
+        streams.dedup_payments(spark, _landing(folder), paths)
+    return spark.read.parquet(paths.output("payments")).select(*streams.NORMALIZED_COLUMNS)
+
+
+def streaming_page_records(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _stream_paths(spark, "stream-pages")
+    for _ in range(2):
+        streams.page_records(spark, _table_pattern(folder, "feed_pages"), paths)
+    return streams.read_batches(spark, paths.output("records"), streams.RECORD_SCHEMA).drop("batch")

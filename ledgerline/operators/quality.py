@@ -44,15 +44,27 @@ def sepa_rule_violations(sepa: DataFrame, companies: DataFrame) -> DataFrame:
             .select("trade_id", "payer", "receiver", "amount", "currency", "raw_timestamp", "reasons"))
 
 
+def _key_check(candidates: DataFrame, table: str, key: str) -> DataFrame:
+    return (candidates.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+            .where(F.col(key).isNull() | (F.col("rows") >= 2))
+            .select(F.lit(table).alias("table_name"), F.col(key).alias("key_value"), "rows"))
+
+
+def company_key_violations(accounts: DataFrame) -> DataFrame:
+    """Accounts that are null or listed on two or more distinct account rows."""
+    return _key_check(accounts, "company", "iban")
+
+
+def rate_key_violations(rates: DataFrame) -> DataFrame:
+    """Currencies that are null or carried by two or more distinct rate rows;
+    identical repeated rows count once."""
+    return _key_check(rates.select("currency", "usd_rate", "eur_rate").distinct(), "rate", "currency")
+
+
 def key_violations(accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Key values that break one-row-per-key in the company and rate tables:
     null, or carried by two or more distinct candidate rows."""
-    def check(df: DataFrame, table: str, key: str) -> DataFrame:
-        return (df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-                .where(F.col(key).isNull() | (F.col("rows") >= 2))
-                .select(F.lit(table).alias("table_name"), F.col(key).alias("key_value"), "rows"))
-    return check(accounts, "company", "iban").unionByName(
-        check(rates.select("currency", "usd_rate", "eur_rate").distinct(), "rate", "currency"))
+    return company_key_violations(accounts).unionByName(rate_key_violations(rates))
 
 
 def rate_consistency(rates: DataFrame, tolerance: float = 0.001) -> DataFrame:

@@ -37,9 +37,8 @@ def account_balance(normalized: DataFrame, rates: DataFrame, companies: DataFram
     ``dedup`` is ``legs`` (reference behaviour), ``transactions`` or ``none``.
     """
     if dedup == "legs":
-        enriched = transaction_enriched(normalized, rates).where(F.col("eur_amount").isNotNull())
-        per_leg = legs(enriched).where(F.col("account").isNotNull()).select("account", "signed").distinct()
-    elif dedup == "transactions":
+        return balance_from_enriched(transaction_enriched(normalized, rates), companies, alias)
+    if dedup == "transactions":
         payments = priced_payments(dedup_transactions(normalized), rates)
         per_leg = legs(payments).where(F.col("account").isNotNull())
     elif dedup == "none":
@@ -51,6 +50,15 @@ def account_balance(normalized: DataFrame, rates: DataFrame, companies: DataFram
     return _with_company(per_account, companies, "_sum", alias)
 
 
+def balance_from_enriched(enriched: DataFrame, companies: DataFrame, alias: str = "sum") -> DataFrame:
+    """The original balance over enriched payments: distinct (account,
+    signed EUR) legs of priced rows, summed per client account."""
+    priced = enriched.where(F.col("eur_amount").isNotNull())
+    per_leg = legs(priced).where(F.col("account").isNotNull()).select("account", "signed").distinct()
+    per_account = per_leg.groupBy("account").agg(F.sum("signed").alias("_sum"))
+    return _with_company(per_account, companies, "_sum", alias)
+
+
 def balance_as_of(normalized: DataFrame, rates: DataFrame, companies: DataFrame,
                   instant: dt.datetime) -> DataFrame:
     """Balance per client account over whole payments strictly before ``instant``."""

@@ -16,7 +16,12 @@ def interacted_countries(normalized: DataFrame, rates: DataFrame) -> DataFrame:
     """Distinct (account, country of the other party) over priced-or-not rows
     of the rate-matched payments; nulls are ordinary values. Sorted by
     account (nulls last), then country."""
-    enriched = transaction_enriched(normalized, rates)
+    return countries_from_enriched(transaction_enriched(normalized, rates))
+
+
+def countries_from_enriched(enriched: DataFrame) -> DataFrame:
+    """Distinct (account, other party's country) pairs of enriched payments,
+    sorted by account (nulls last), then country."""
     pairs = enriched.select(F.inline(F.array(
         F.struct(F.col("payer").alias("account"), F.col("country_receiver").alias("interaction_country")),
         F.struct(F.col("receiver").alias("account"), F.col("country_payer").alias("interaction_country")),

@@ -47,8 +47,8 @@ def month_end(ts: Column | str) -> Column:
 
 def format_cursor(ts: Column | str) -> Column:
     """An instant as cursor text with six fraction digits and ``Z``."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), _col(ts).cast("timestamp_ntz")),
-                         "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    utc_wall_clock = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    return F.date_format(utc_wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
 
 
 def month_start_instant(month: str | dt.date) -> dt.datetime:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.accounts import account_country, parse_account_list
@@ -55,9 +55,12 @@ def company_accounts(companies: DataFrame) -> DataFrame:
     listed under two companies, or two versions of one company id, gives two
     rows. ``country`` is the first two characters of the account.
     """
+    # Clustering by account lets the distinct and the per-account key check
+    # of ``company_table`` share this one exchange.
     return (companies
             .select(F.explode(parse_account_list("ibans")).alias("iban"),
                     F.col("id").alias("company_id"), "name", "address")
+            .repartition("iban")
             .distinct()
             .withColumn("country", account_country("iban")))
 
@@ -66,25 +69,26 @@ def company_table(accounts: DataFrame) -> DataFrame:
     """The client-account table: accounts that occur in exactly one row of
     ``company_accounts``. Contested accounts are left out (see key checks).
 
-    One aggregation, no self-join: with a single row per kept account, ``min``
-    of each column is that row's value (nulls included).
+    A count over a window by account reuses the account clustering of
+    ``company_accounts``, so no further exchange and no self-join is needed.
     """
-    return (accounts.groupBy("iban")
-            .agg(F.count(F.lit(1)).alias("_rows"),
-                 F.min("company_id").alias("company_id"),
-                 F.min("name").alias("name"),
-                 F.min("address").alias("address"))
+    per_account = Window.partitionBy("iban")
+    return (accounts.withColumn("_rows", F.count(F.lit(1)).over(per_account))
             .where(F.col("_rows") == 1)
-            .select("iban", "company_id", "name", "address", account_country("iban").alias("country")))
+            .select("iban", "company_id", "name", "address", "country"))
 
 
 def rate_table(rates: DataFrame) -> DataFrame:
     """One row per currency: identical repeated rows count once; a currency on
     two different rows, or a null currency, is left out (see key checks)."""
-    distinct_rows = rates.select("currency", "usd_rate", "eur_rate").distinct()
-    return (distinct_rows.groupBy("currency")
-            .agg(F.count(F.lit(1)).alias("_rows"),
-                 F.min("usd_rate").alias("usd_rate"),
-                 F.min("eur_rate").alias("eur_rate"))
-            .where((F.col("_rows") == 1) & F.col("currency").isNotNull())
+    # All rows of a currency are copies when each rate column is either null
+    # on every row or non-null with one value: one aggregation, no distinct.
+    def agreed(c: str) -> F.Column:
+        n_values = F.count(c)
+        return (n_values == 0) | ((n_values == F.count(F.lit(1))) & (F.min(c) == F.max(c)))
+
+    return (rates.where(F.col("currency").isNotNull()).groupBy("currency")
+            .agg(F.min("usd_rate").alias("usd_rate"), F.min("eur_rate").alias("eur_rate"),
+                 (agreed("usd_rate") & agreed("eur_rate")).alias("_one"))
+            .where(F.col("_one"))
             .select("currency", "usd_rate", "eur_rate"))

@@ -7,12 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC event time and adaptive re-planning
-# (partition coalescing, skew-join splitting, runtime broadcast of small sides).
+# (partition coalescing, skew-join splitting). Tables that grow with the data
+# (companies, per-account aggregates) are broadcast only when adaptive
+# execution has measured them small at run time; the static planner's size
+# estimate is not trusted for them. Fixed-size sides are broadcast explicitly
+# behind a row-count check (``operators.sizing``).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
 

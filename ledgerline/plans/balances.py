@@ -69,19 +69,22 @@ def balance_as_of(normalized: DataFrame, rates: DataFrame, companies: DataFrame,
 def balance_policy_diff(normalized: DataFrame, rates: DataFrame, companies: DataFrame) -> DataFrame:
     """Client accounts whose balance depends on the duplicate policy.
 
-    All three sums come from one scan: payments are collapsed with their copy
-    count, legs grouped by (account, signed amount), then by account:
-    ``legs_sum`` adds each distinct leg once, ``transactions_sum`` once per
-    payment, ``none_sum`` once per landed copy.
+    All three sums come from one scan and stay exact (decimal sums only, no
+    decimal-by-count products, which Spark would round): payments are
+    collapsed with their copy count, each leg is expanded back to its copies,
+    and per (account, signed amount) ``legs_sum`` takes the amount once,
+    ``transactions_sum`` once per payment and ``none_sum`` once per copy.
     """
     payments = priced_payments(dedup_transactions(normalized), rates)
-    per_leg = (legs(payments, keep=["copies"]).where(F.col("account").isNotNull())
-               .groupBy("account", "signed")
-               .agg(F.count(F.lit(1)).alias("_payments"), F.sum("copies").alias("_copies")))
+    copies = (legs(payments, keep=["copies"]).where(F.col("account").isNotNull())
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
+    per_leg = (copies.groupBy("account", "signed")
+               .agg(F.sum(F.when(F.col("_copy") == 1, F.col("signed"))).alias("_tx"),
+                    F.sum("signed").alias("_none")))
     per_account = per_leg.groupBy("account").agg(
         F.sum("signed").alias("legs_sum"),
-        F.sum(F.col("signed") * F.col("_payments")).cast(SUM_TYPE).alias("transactions_sum"),
-        F.sum(F.col("signed") * F.col("_copies")).cast(SUM_TYPE).alias("none_sum"))
+        F.sum("_tx").cast(SUM_TYPE).alias("transactions_sum"),
+        F.sum("_none").cast(SUM_TYPE).alias("none_sum"))
     return (per_account.join(companies.select(F.col("iban").alias("account"), "name"), "account")
             .where(~((F.col("legs_sum") == F.col("transactions_sum"))
                      & (F.col("legs_sum") == F.col("none_sum"))))

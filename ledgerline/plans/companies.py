@@ -128,5 +128,6 @@ def cross_border_share(normalized: DataFrame, rates: DataFrame, companies: DataF
     per_company = (per_account.join(_account_company(companies), "account")
                    .groupBy("company_id")
                    .agg(F.sum("_total").alias("total"), zero_if_null(F.sum("_cross")).alias("cross_border")))
-    share = F.when(F.col("total") != 0, (F.col("cross_border") / F.col("total")).cast("double"))
+    share = F.when(F.col("total") != 0,
+                   F.col("cross_border").cast("double") / F.col("total").cast("double"))
     return per_company.select("company_id", "total", "cross_border", share.alias("share"))

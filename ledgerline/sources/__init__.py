@@ -1,4 +1,4 @@
-"""Readers: landed feed tables (Parquet) and raw API pages (JSON text)."""
+"""Readers: landed feed tables (Parquet) and the feeds' REST API (``rest``)."""
 
 from ledgerline.sources.feeds import Feeds, read_feed
 

@@ -38,6 +38,20 @@ from ledgerline.operators.records import validate_table
 ONE_MICRO = dt.timedelta(microseconds=1)
 
 
+# Save modes by the names callers use: replace the table, add to it, or
+# refuse to write over existing data.
+WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+
+
+def write_table(df: DataFrame, path: str, if_exists: str = "replace",
+                partition_by: list[str] | None = None) -> None:
+    """Write a batch by column name as a Parquet table at ``path``."""
+    writer = df.write.mode(WRITE_MODES[if_exists])
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 @dataclass
 class RefreshReport:
     """What a snapshot refresh did. ``violations`` and ``invalid`` are lazy
@@ -118,7 +132,7 @@ class Warehouse:
                                validate_table(feed, "companies"))
         if feed.isEmpty():
             return report
-        company_table(accounts).write.mode("overwrite").parquet(self.path("company"))
+        write_table(company_table(accounts), self.path("company"), "replace")
         report.written = True
         return report
 
@@ -129,7 +143,7 @@ class Warehouse:
                                validate_table(feed, "exchange-rates"))
         if feed.isEmpty():
             return report
-        rate_table(feed).write.mode("overwrite").parquet(self.path("rate"))
+        write_table(rate_table(feed), self.path("rate"), "replace")
         report.written = True
         return report
 

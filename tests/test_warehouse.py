@@ -138,3 +138,16 @@ def test_monthly_load_report(spark, sf0001):
     quarantined = jobs.payment_quarantine(spark, sf0001).where(F.array_contains("reasons", "no_timestamp"))
     assert report["sepa"]["rows_quarantined"] + report["swift"]["rows_quarantined"] == quarantined.count()
     assert report["swift"]["rows_written"] == jobs.swift_interval_scan(spark, sf0001).count()
+
+
+def test_write_modes(spark):
+    from ledgerline.warehouse.store import write_table
+    path = session.fresh_folder(spark, "test-modes") + "/t"
+    df = spark.createDataFrame([(1,)], "x int")
+    write_table(df, path, "fail")
+    write_table(df, path, "append")
+    assert spark.read.parquet(path).count() == 2
+    write_table(df, path, "replace")
+    assert spark.read.parquet(path).count() == 1
+    with pytest.raises(Exception):
+        write_table(df, path, "fail")

@@ -153,9 +153,10 @@ class Warehouse:
         """Write keyed rows over the target partitions; targets that get no
         row are overwritten empty. Other partitions are not touched."""
         seen = Observation(f"partitions-{uuid.uuid4().hex[:8]}")
-        # Range partitioning keeps each task on few (rail, month) partitions
-        # and writes files sorted by time, which Parquet statistics can prune.
-        clustered = rows.repartitionByRange(self._write_tasks(), "rail", "month", "timestamp")
+        # Rebalancing clusters rows by (rail, month) so each partition gets few
+        # files, without the sampling pass of range partitioning; adaptive
+        # execution splits a (rail, month) that is too large for one task.
+        clustered = rows.hint("rebalance", "rail", "month")
         observed = clustered.observe(seen, F.collect_set(F.struct("rail", "month")).alias("parts"),
                                 F.count(F.lit(1)).alias("rows"))
         (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -170,9 +171,6 @@ class Warehouse:
                  .parquet(self.partition_path(rail, month)))
         return LoadReport(sorted(written | set(targets)), int(metrics["rows"]))
 
-    def _write_tasks(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
     def load_months(self, feeds: dict[str, DataFrame], first: str, last: str) -> LoadReport:
         """Load every month from ``first`` to ``last`` of the given rails in one
         job, replacing exactly the (rail, month) partitions of the range."""

@@ -108,6 +108,20 @@ class Warehouse:
         start = month_start_instant(month).date()
         return self.transactions().where((F.col("rail") == rail) & (F.col("month") == F.lit(start)))
 
+    def existing_partitions(self) -> set[tuple[str, dt.date]]:
+        """(rail, month) partitions that hold files, from Spark's file listing."""
+        found = set()
+        for path in self.transactions().inputFiles():
+            rail = month = None
+            for part in path.split("/"):
+                if part.startswith("rail="):
+                    rail = part[len("rail="):]
+                elif part.startswith("month="):
+                    month = dt.date.fromisoformat(part[len("month="):])
+            if rail and month:
+                found.add((rail, month))
+        return found
+
     # Bootstrap
 
     def bootstrap(self) -> None:
@@ -165,11 +179,12 @@ class Warehouse:
         written = {(p["rail"], p["month"]) for p in metrics["parts"]}
         data_schema = T.StructType([f for f in schemas.TRANSACTION_TABLE.fields
                                     if f.name not in ("rail", "month")])
+        existing = self.existing_partitions() if set(targets) - written else set()
         for rail, month in targets:
-            if (rail, month) not in written:
+            if (rail, month) not in written and (rail, month) in existing:
                 (self.spark.createDataFrame([], data_schema).write.mode("overwrite")
                  .parquet(self.partition_path(rail, month)))
-        return LoadReport(sorted(written | set(targets)), int(metrics["rows"]))
+        return LoadReport(sorted(written), int(metrics["rows"]))
 
     def load_months(self, feeds: dict[str, DataFrame], first: str, last: str) -> LoadReport:
         """Load every month from ``first`` to ``last`` of the given rails in one

@@ -151,3 +151,12 @@ def test_write_modes(spark):
     assert spark.read.parquet(path).count() == 1
     with pytest.raises(Exception):
         write_table(df, path, "fail")
+
+
+def test_backfill_makes_no_empty_partitions(spark):
+    sepa = [("p1", "NL01", "DE01", d(10), "EUR", "2023-03-05T10:00:00Z", landed("2023-03-05T10:00:00Z"))]
+    folder = write_feeds(spark, sepa=sepa)
+    wh = fresh(spark)
+    feeds = Feeds(spark, folder)
+    wh.backfill({"sepa": feeds.sepa, "swift": feeds.swift}, "2023-01", "2023-06")
+    assert wh.existing_partitions() == {("sepa", dt.date(2023, 3, 1))}

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.functions import month_end, parse_account_list, parse_feed_timestamp, utc_month
 from ledgerline.functions.timestamps import format_cursor, month_range, text_window

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
@@ -96,3 +95,11 @@ def test_trade_id_lookup_defaults_to_smallest(spark, sf0001):
     rows = jobs.trade_id_lookup(spark, sf0001).collect()
     smallest = jobs.normalized_transactions(spark, sf0001).agg(F.min("trade_id")).first()[0]
     assert rows and {r["trade_id"] for r in rows} == {smallest}
+
+
+def test_all_legs_sum_to_zero(spark, sf001):
+    from ledgerline.operators.legs import legs
+    from ledgerline.operators.pricing import priced_payments
+    i = jobs.Inputs(spark, sf001)
+    total = legs(priced_payments(i.normalized, i.rates)).agg(F.sum("signed")).first()[0]
+    assert total == 0

@@ -11,8 +11,9 @@ idempotent, and it never reads and writes the same folder in one job.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,11 +43,13 @@ class BalanceSnapshot:
         nets = (legs(priced, keep=["month"]).where(F.col("account").isNotNull())
                 .groupBy("month", "account").agg(F.sum("signed").cast("decimal(38,12)").alias("net"))
                 .select("account", "net", "month"))
-        (nets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        seen = Observation(f"merged-months-{uuid.uuid4().hex[:8]}")
+        (nets.observe(seen, F.collect_set("month").alias("months"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(self.deltas_path))
-        stored = {r["month"] for r in self._deltas().select("month").distinct().collect()}
+        written = set(seen.get["months"])
         for month in months:
-            if month not in stored:
+            if month not in written:
                 (self.spark.createDataFrame([], T.StructType(DELTA_SCHEMA.fields[:2]))
                  .write.mode("overwrite").parquet(f"{self.deltas_path}/month={month.isoformat()}"))
         self._rebuild()

@@ -242,8 +242,7 @@ class Warehouse:
         touched.where(~inside).write.mode("errorifexists").partitionBy("rail", "month").parquet(staging)
         staged = (self.spark.read.schema(schemas.TRANSACTION_TABLE).parquet(staging)
                   .select(*schemas.TRANSACTION_COLUMNS))
-        rails = [r["rail"] for r in touched.select("rail").distinct().collect()]
-        targets = [(rail, d) for rail in sorted(rails) for d in dates]
+        targets = sorted(p for p in self.existing_partitions() if p[1] in set(dates))
         self._replace_partitions(staged, targets)
         return targets
 

@@ -160,3 +160,14 @@ def test_backfill_makes_no_empty_partitions(spark):
     feeds = Feeds(spark, folder)
     wh.backfill({"sepa": feeds.sepa, "swift": feeds.swift}, "2023-01", "2023-06")
     assert wh.existing_partitions() == {("sepa", dt.date(2023, 3, 1))}
+
+
+def test_snapshot_month_that_lost_its_legs(spark):
+    rate = [("EUR", d(1.1), d(1))]
+    row = ("p1", "NL01", "DE01", d(10), "EUR", "2023-03-05T10:00:00Z", landed("2023-03-05T10:00:00Z"))
+    with_row, without = write_feeds(spark, rates=rate, sepa=[row]), write_feeds(spark, rates=rate)
+    snap = BalanceSnapshot(spark, session.fresh_folder(spark, "test-snap"))
+    snap.merge_month(jobs.transaction_enriched(spark, with_row), "2023-03")
+    assert snap.table().count() == 2
+    snap.merge_month(jobs.transaction_enriched(spark, without), "2023-03")
+    assert snap.table().count() == 0

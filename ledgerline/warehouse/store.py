@@ -135,6 +135,11 @@ class Warehouse:
                 writer = writer.partitionBy("rail", "month")
             writer.parquet(self.path(table))
 
+    def truncate(self, table: str) -> None:
+        """Empty a snapshot table, keeping its schema."""
+        schema = {"company": schemas.COMPANY_TABLE, "rate": schemas.RATE_TABLE}[table]
+        write_table(self.spark.createDataFrame([], schema), self.path(table), "replace")
+
     # Snapshots
 
     def refresh_companies(self, feed: DataFrame) -> RefreshReport:
@@ -228,6 +233,22 @@ class Warehouse:
                 reports.append(self.load_months(feeds, r[0].strftime("%Y-%m"), r[-1].strftime("%Y-%m")))
         return reports
 
+    def reload_interval(self, feed: DataFrame, rail: str, start: dt.datetime, end: dt.datetime) -> LoadReport:
+        """Replace one rail's stored rows with a time in [start, end] by the
+        feed's rows of that range, keeping the rest of the touched months
+        (with their ids). Used to reload from a run time to the month's end."""
+        dates = set(m.date() for m in month_range(start.strftime("%Y-%m"), end.strftime("%Y-%m")))
+        inside = F.coalesce(F.col("timestamp").between(F.lit(start), F.lit(end)), F.lit(False))
+        kept = (self.transactions().where((F.col("rail") == rail) & F.col("month").isin(sorted(dates)))
+                .where(~inside))
+        fresh = with_surrogate_key(interval_scan(feed, rail, start, end))
+        staging = f"{self.path('staging')}/reload-{uuid.uuid4().hex[:12]}"
+        kept.unionByName(fresh).write.mode("errorifexists").partitionBy("rail", "month").parquet(staging)
+        staged = (self.spark.read.schema(schemas.TRANSACTION_TABLE).parquet(staging)
+                  .select(*schemas.TRANSACTION_COLUMNS))
+        existing = {p for p in self.existing_partitions() if p[0] == rail and p[1] in dates}
+        return self._replace_partitions(staged, sorted(existing | {(rail, d) for d in dates}))
+
     def interval_delete(self, start: dt.datetime, end: dt.datetime) -> list[tuple[str, dt.date]]:
         """Delete stored payments with a timestamp in [start, end] on every rail.
 

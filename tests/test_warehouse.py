@@ -171,3 +171,15 @@ def test_snapshot_month_that_lost_its_legs(spark):
     assert snap.table().count() == 2
     snap.merge_month(jobs.transaction_enriched(spark, without), "2023-03")
     assert snap.table().count() == 0
+
+
+def test_reload_part_of_a_month_keeps_the_rest(spark, sf0001):
+    feeds = Feeds(spark, sf0001)
+    wh = fresh(spark)
+    wh.load_month(feeds.sepa, "sepa", "2023-03")
+    before = rows(wh.partition("sepa", "2023-03"), ["id"] + COLS)
+    start, end = parse_instant("2023-03-16T00:00:00Z"), parse_instant("2023-03-31T23:59:59.999999Z")
+    wh.reload_interval(feeds.sepa, "sepa", start, end)
+    assert rows(wh.partition("sepa", "2023-03"), ["id"] + COLS) == before
+    wh.truncate("company")
+    assert wh.company().count() == 0

@@ -187,3 +187,58 @@ def test_inferred_scan_has_record_columns(spark, data_root):
     df = jobs.json_inferred_scan(spark, f"{data_root}/sf0.01", feed="transactions/sepa")
     assert {"page_id", "pos", "id", "payer", "receiver", "amount", "timestamp"} <= set(df.columns)
     assert df.count() == sum(1 for k in brute_records(f"{data_root}/sf0.01") if k[1] == "transactions/sepa")
+
+
+def python_account_list(text):
+    """An independent reading of account-list text."""
+    if text is None:
+        return []
+    t = text.strip(" ")
+    if len(t) >= 2 and ((t[0] == "[" and t[-1] == "]") or (t[0] == "(" and t[-1] == ")")):
+        items = []
+        for raw in t[1:-1].split(","):
+            item = raw.strip(" ")
+            if item[:1] in ("'", '"'):
+                item = item[1:]
+            if item[-1:] in ("'", '"'):
+                item = item[:-1]
+            if item:
+                items.append(item)
+        return items
+    return [t] if t else []
+
+
+def test_company_scan_matches_python_reading(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    want = set()
+    for page_id, feed, status, body in pages_of(folder):
+        if feed != "companies" or status != 200 or readable(body) is None:
+            continue
+        for item in readable(body):
+            r = item if isinstance(item, dict) else {}
+            cid = r.get("id")
+            cid = int(cid) if is_number(cid) and Decimal(cid) == int(cid) else None
+            texts = [r.get(k) if isinstance(r.get(k), str) else None for k in ("name", "address", "ibans")]
+            for iban in python_account_list(texts[2]):
+                want.add((iban, cid, texts[0], texts[1], iban[:2]))
+    got = [tuple(r) for r in jobs.company_scan(spark, folder).collect()]
+    assert len(got) == len(set(got)) and set(got) == want and want
+
+
+def test_account_list_styles(spark):
+    import random
+    from ledgerline.functions import parse_account_list
+    rng = random.Random(11)
+    texts = [None, "", "[]", "()", "  []  "]
+    for _ in range(300):
+        items = [f"{rng.choice(['NL', 'DE', 'fr', 'BE'])}{rng.randrange(10**6):06d}" for _ in range(rng.randrange(1, 5))]
+        quote = rng.choice(["'", '"'])
+        open_, close = rng.choice([("[", "]"), ("(", ")")])
+        sep = rng.choice([",", ", ", " , "])
+        body = sep.join(f"{quote}{i}{quote}" for i in items) + rng.choice(["", ","])
+        pad = " " * rng.randrange(3)
+        texts.append(f"{pad}{open_}{body}{close}{pad}")
+        texts.append(f"{pad}{items[0]}{pad}")
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r["a"] for r in df.select(parse_account_list("t").alias("a")).collect()]
+    assert got == [python_account_list(t) for t in texts]

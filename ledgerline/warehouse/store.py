@@ -77,6 +77,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Rows removed by the latest ``interval_delete``.
+        self.last_deleted = 0
 
     # Paths and reads
 
@@ -260,7 +262,10 @@ class Warehouse:
         touched = self.transactions().where(F.col("month").isin(dates))
         inside = F.coalesce(F.col("timestamp").between(F.lit(start), F.lit(end)), F.lit(False))
         staging = f"{self.path('staging')}/delete-{uuid.uuid4().hex[:12]}"
-        touched.where(~inside).write.mode("errorifexists").partitionBy("rail", "month").parquet(staging)
+        counted = Observation(f"deleted-{uuid.uuid4().hex[:8]}")
+        (touched.observe(counted, F.count(F.when(inside, 1)).alias("deleted"))
+         .where(~inside).write.mode("errorifexists").partitionBy("rail", "month").parquet(staging))
+        self.last_deleted = int(counted.get["deleted"])
         staged = (self.spark.read.schema(schemas.TRANSACTION_TABLE).parquet(staging)
                   .select(*schemas.TRANSACTION_COLUMNS))
         targets = sorted(p for p in self.existing_partitions() if p[1] in set(dates))

@@ -83,12 +83,14 @@ def test_interval_delete_keeps_ids_and_other_months(spark, sf0001):
     start, end = parse_instant("2023-03-10T00:00:00Z"), parse_instant("2023-03-20T23:59:59.999999Z")
     outside = before.where(~F.col("timestamp").between(F.lit(start), F.lit(end)))
     expected = rows(outside, ["id"] + COLS)
+    n_inside = before.count() - outside.count()
     def untouched_files():
         return {f for f in wh.transactions().inputFiles() if "month=2023-03-01" not in f}
 
     files_before = untouched_files()
     wh.interval_delete(start, end)
     assert rows(wh.transactions(), ["id"] + COLS) == expected
+    assert wh.last_deleted == n_inside > 0
     assert untouched_files() == files_before
 
 

@@ -257,7 +257,9 @@ def rate_consistency(spark: SparkSession, folder: str) -> DataFrame:
 # Keys, ranges and lookups
 
 def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
-    return with_surrogate_key(Inputs(spark, folder).normalized)
+    f = Feeds(spark, folder)
+    session.ensure_utc(spark)
+    return with_surrogate_key(normalize.normalized_transactions(f.sepa, f.swift, with_origin=True))
 
 
 def _interval(spark: SparkSession, folder: str, rail: str, start: str, end: str) -> DataFrame:

@@ -24,11 +24,12 @@ def prune_feed(feed: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFra
     return feed.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
 
 
-def interval_scan(feed: DataFrame, rail: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+def interval_scan(feed: DataFrame, rail: str, start: dt.datetime, end: dt.datetime,
+                  with_origin: bool = False) -> DataFrame:
     """Normalised rows of one rail whose instant lies in [start, end], both
     ends included; copies stay copies. Any cut of the range into slices
     gives the same rows, since each row is tested on its own instant."""
-    rows = normalize_rail(prune_feed(feed, start, end), rail)
+    rows = normalize_rail(prune_feed(feed, start, end), rail, with_origin)
     return rows.where(F.col("timestamp").between(F.lit(start), F.lit(end)))
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.accounts import account_country, parse_account_list
@@ -10,7 +11,19 @@ from ledgerline.functions.timestamps import parse_feed_timestamp, utc_month
 from ledgerline.schemas import NORMALIZED_COLUMNS, RAIL_PARTIES
 
 
-def rail_rows(feed: DataFrame, rail: str) -> DataFrame:
+def landed_position(feed: DataFrame) -> Column | None:
+    """Where a row was landed: a hash of its file and its row number in that
+    file. Landed files are never rewritten, so this identifies the row on
+    every read. None when the feed is not read straight from Parquet files."""
+    try:
+        feed.select(F.col("_metadata.row_index"))
+    except AnalysisException:
+        return None
+    return F.concat_ws(":", F.substring(F.sha2(F.col("_metadata.file_path"), 256), 1, 16),
+                       F.col("_metadata.row_index").cast("string"))
+
+
+def rail_rows(feed: DataFrame, rail: str, with_origin: bool = False) -> DataFrame:
     """A landed payment feed in the common shape, unusable timestamps kept.
 
     Parties become ``payer``/``receiver`` and the feed's id ``trade_id``;
@@ -19,6 +32,8 @@ def rail_rows(feed: DataFrame, rail: str) -> DataFrame:
     """
     payer, receiver = RAIL_PARTIES[rail]
     ts = parse_feed_timestamp("timestamp")
+    origin = landed_position(feed) if with_origin else None
+    extra = [origin.alias("origin")] if origin is not None else []
     return feed.select(
         F.lit(rail).alias("rail"),
         F.col("id").alias("trade_id"),
@@ -30,21 +45,26 @@ def rail_rows(feed: DataFrame, rail: str) -> DataFrame:
         utc_month(ts).alias("month"),
         "fetched_at",
         F.col("timestamp").alias("raw_timestamp"),
+        *extra,
     )
 
 
-def normalize_rail(feed: DataFrame, rail: str) -> DataFrame:
-    """Usable rows of one rail in the common schema; copies stay copies."""
-    return rail_rows(feed, rail).where(F.col("timestamp").isNotNull()).select(*NORMALIZED_COLUMNS)
+def normalize_rail(feed: DataFrame, rail: str, with_origin: bool = False) -> DataFrame:
+    """Usable rows of one rail in the common schema; copies stay copies.
+    With ``with_origin``, an ``origin`` column (see ``landed_position``) is
+    kept when the feed is read from files."""
+    rows = rail_rows(feed, rail, with_origin)
+    cols = NORMALIZED_COLUMNS + (["origin"] if "origin" in rows.columns else [])
+    return rows.where(F.col("timestamp").isNotNull()).select(*cols)
 
 
-def normalized_transactions(sepa: DataFrame, swift: DataFrame) -> DataFrame:
+def normalized_transactions(sepa: DataFrame, swift: DataFrame, with_origin: bool = False) -> DataFrame:
     """Both rails in one schema, one row per feed row with a usable timestamp.
 
     Columns: rail, trade_id, payer, receiver, amount, currency, timestamp,
     month, fetched_at. Nothing is deduplicated and no rate is needed.
     """
-    return normalize_rail(sepa, "sepa").unionByName(normalize_rail(swift, "swift"))
+    return normalize_rail(sepa, "sepa", with_origin).unionByName(normalize_rail(swift, "swift", with_origin))
 
 
 def company_accounts(companies: DataFrame) -> DataFrame:

@@ -200,7 +200,7 @@ class Warehouse:
         start, end = months[0], next_month(months[-1]) - ONE_MICRO
         rows = None
         for rail, feed in feeds.items():
-            part = interval_scan(feed, rail, start, end)
+            part = interval_scan(feed, rail, start, end, with_origin=True)
             rows = part if rows is None else rows.unionByName(part)
         keyed = with_surrogate_key(rows)
         targets = [(rail, m.date()) for rail in feeds for m in months]
@@ -243,7 +243,7 @@ class Warehouse:
         inside = F.coalesce(F.col("timestamp").between(F.lit(start), F.lit(end)), F.lit(False))
         kept = (self.transactions().where((F.col("rail") == rail) & F.col("month").isin(sorted(dates)))
                 .where(~inside))
-        fresh = with_surrogate_key(interval_scan(feed, rail, start, end))
+        fresh = with_surrogate_key(interval_scan(feed, rail, start, end, with_origin=True))
         staging = f"{self.path('staging')}/reload-{uuid.uuid4().hex[:12]}"
         kept.unionByName(fresh).write.mode("errorifexists").partitionBy("rail", "month").parquet(staging)
         staged = (self.spark.read.schema(schemas.TRANSACTION_TABLE).parquet(staging)

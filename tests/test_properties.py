@@ -54,8 +54,14 @@ def test_heavy_hitters_bounds(spark, sf001):
 
 
 def test_surrogate_key_unique_stable_and_local(spark, sf0001):
+    """Both ways of keying: by landed position, and by content and copy."""
     f = Feeds(spark, sf0001)
-    rows = normalize.normalized_transactions(f.sepa, f.swift)
+    for rows in (normalize.normalized_transactions(f.sepa, f.swift, with_origin=True),
+                 normalize.normalized_transactions(f.sepa, f.swift)):
+        check_keys(rows)
+
+
+def check_keys(rows):
     first = with_surrogate_key(rows).collect()
     ids = [r["id"] for r in first]
     assert None not in ids and len(set(ids)) == len(ids) == rows.count()

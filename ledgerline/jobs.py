@@ -52,7 +52,7 @@ class Inputs:
         return normalize.company_table(self.accounts)
 
 
-# Normalisation and reference views
+# Normalisation and the three classic reports
 
 def normalized_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).normalized

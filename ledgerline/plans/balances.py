@@ -1,6 +1,6 @@
 """Account balances under three duplicate policies, and related statements.
 
-* ``legs`` (the original view): legs equal in account and signed amount count
+* ``legs`` (the classic balance view): legs equal in account and signed amount count
   once, across rails and all time; distinct payments of equal value merge.
 * ``transactions``: whole duplicate payments removed first; every leg counts.
 * ``none``: every landed row counts.
@@ -34,7 +34,7 @@ def account_balance(normalized: DataFrame, rates: DataFrame, companies: DataFram
                     dedup: str = "legs", alias: str = "sum") -> DataFrame:
     """Net EUR per client account with its company name.
 
-    ``dedup`` is ``legs`` (reference behaviour), ``transactions`` or ``none``.
+    ``dedup`` is ``legs`` (the classic view), ``transactions`` or ``none``.
     """
     if dedup == "legs":
         return balance_from_enriched(transaction_enriched(normalized, rates), companies, alias)
@@ -51,7 +51,7 @@ def account_balance(normalized: DataFrame, rates: DataFrame, companies: DataFram
 
 
 def balance_from_enriched(enriched: DataFrame, companies: DataFrame, alias: str = "sum") -> DataFrame:
-    """The original balance over enriched payments: distinct (account,
+    """The classic balance over enriched payments: distinct (account,
     signed EUR) legs of priced rows, summed per client account."""
     priced = enriched.where(F.col("eur_amount").isNotNull())
     per_leg = legs(priced).where(F.col("account").isNotNull()).select("account", "signed").distinct()

@@ -1,5 +1,5 @@
 -- Legs equal in account and signed amount count once (UNION), as the
--- original view does.
+-- classic balance view does.
 SELECT c.name, b.account, b.sum
 FROM (
   SELECT account, sum(mutation) AS sum

@@ -96,6 +96,11 @@ def balance_as_of(spark: SparkSession, folder: str, instant: str = "2023-07-01T0
     return balances.balance_as_of(i.normalized, i.rates, i.companies, parse_instant(instant))
 
 
+def month_end_balances(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return balances.month_end_balances(i.normalized, i.rates, i.companies)
+
+
 def account_statement(spark: SparkSession, folder: str, account: str = "NL47QXBK0000000000") -> DataFrame:
     i = Inputs(spark, folder)
     return balances.account_statement(i.normalized, i.rates, account)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.dedup import dedup_transactions
@@ -59,6 +59,21 @@ def balance_from_enriched(enriched: DataFrame, companies: DataFrame, alias: str
     return _with_company(per_account, companies, "_sum", alias)
 
 
+def month_end_balances(normalized: DataFrame, rates: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per client account and UTC month with legs: the month's net EUR and the
+    closing balance after it, over whole priced payments.
+
+    Legs are summed per (account, month) first; the running window is per
+    account over its months only, so a busy account adds months, not rows."""
+    payments = priced_payments(dedup_transactions(normalized), rates)
+    monthly = (legs(payments, keep=["month"]).where(F.col("account").isNotNull())
+               .groupBy("account", "month").agg(F.sum("signed").cast(SUM_TYPE).alias("net")))
+    running = Window.partitionBy("account").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return (monthly.join(companies.select(F.col("iban").alias("account"), "name"), "account")
+            .withColumn("closing_balance", F.sum("net").over(running).cast(SUM_TYPE))
+            .select("name", "account", "month", "net", "closing_balance"))
+
+
 def balance_as_of(normalized: DataFrame, rates: DataFrame, companies: DataFrame,
                   instant: dt.datetime) -> DataFrame:
     """Balance per client account over whole payments strictly before ``instant``."""

@@ -55,8 +55,10 @@ def keyset_page(normalized: DataFrame, rail: str, cursor: dt.datetime, limit: in
 
 def trade_id_lookup(normalized: DataFrame, trade_id: str | None = None) -> DataFrame:
     """Rows on either rail with the given trade id; by default the smallest
-    trade id, found by a one-row aggregate joined back by broadcast."""
-    if trade_id is not None:
-        return normalized.where(F.col("trade_id") == trade_id)
-    smallest = normalized.agg(F.min("trade_id").alias("trade_id"))
-    return normalized.join(F.broadcast(smallest), "trade_id").select(*normalized.columns)
+    trade id. The default is one value found by an aggregate first, so the
+    lookup itself is a filter that Parquet pushes down."""
+    if trade_id is None:
+        trade_id = normalized.agg(F.min("trade_id")).first()[0]
+        if trade_id is None:
+            return normalized.limit(0)
+    return normalized.where(F.col("trade_id") == trade_id)

@@ -9,7 +9,7 @@ from ledgerline.functions.accounts import account_country
 from ledgerline.operators.dedup import dedup_transactions
 from ledgerline.operators.legs import parties
 from ledgerline.operators.pricing import priced_payments, transaction_enriched
-from ledgerline.plans.companies import company_list, internal_transfers
+from ledgerline.plans.companies import company_list
 
 
 def interacted_countries(normalized: DataFrame, rates: DataFrame) -> DataFrame:
@@ -52,21 +52,28 @@ def company_countries(normalized: DataFrame, companies: DataFrame) -> DataFrame:
 
 def first_interaction_month(normalized: DataFrame, companies: DataFrame) -> DataFrame:
     """Per company and counterparty country: first UTC month and number of
-    payments. Per-account counts are summed per company; a payment between
-    two different accounts of one company whose countries agree was counted
-    from both sides, so it is taken off once."""
-    per_account = _account_countries(normalized)
-    summed = (per_account.join(companies.select(F.col("iban").alias("account"), "company_id"), "account")
-              .groupBy("company_id", "country")
-              .agg(F.sum("payments").alias("payments"), F.min("first_month").alias("first_month")))
-    twice = (internal_transfers(normalized, companies)
-             .where((F.col("payer") != F.col("receiver"))
-                    & (account_country("payer") == account_country("receiver")))
-             .groupBy("company_id", account_country("payer").alias("country"))
-             .agg(F.count(F.lit(1)).alias("_twice")))
-    return (summed.join(twice, ["company_id", "country"], "left")
-            .select("company_id", "country", "first_month",
-                    (F.col("payments") - F.coalesce("_twice", F.lit(0))).cast("bigint").alias("payments")))
+    whole payments (no rate needed).
+
+    One pass: payments are aggregated per (payer, receiver) pair, each pair
+    is tied to the payer's and the receiver's company, and each side gives
+    (company, other party's country). A pair within one company whose two
+    countries agree (self-transfers included) is counted once."""
+    pairs = (dedup_transactions(normalized).groupBy("payer", "receiver")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min("month").alias("_first")))
+    owners = companies.select("iban", "company_id")
+    tied = (pairs
+            .join(owners.select(F.col("iban").alias("payer"), F.col("company_id").alias("_cp")), "payer", "left")
+            .join(owners.select(F.col("iban").alias("receiver"), F.col("company_id").alias("_cr")), "receiver",
+                  "left"))
+    c_payer, c_receiver = account_country("payer"), account_country("receiver")
+    same_twice = F.col("_cp").eqNullSafe(F.col("_cr")) & c_payer.eqNullSafe(c_receiver)
+    sides = tied.select("_n", "_first", F.inline(F.array(
+        F.struct(F.col("_cp").alias("company_id"), c_receiver.alias("country")),
+        F.struct(F.when(~same_twice, F.col("_cr")).alias("company_id"), c_payer.alias("country")))))
+    return (sides.where(F.col("company_id").isNotNull() & F.col("country").isNotNull())
+            .groupBy("company_id", "country")
+            .agg(F.min("_first").alias("first_month"), F.sum("_n").cast("bigint").alias("payments"))
+            .select("company_id", "country", "first_month", "payments"))
 
 
 def country_pair_flows(normalized: DataFrame, rates: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def rate_consistency(rates: DataFrame, tolerance: float = 0.001) -> DataFrame:
                  .select(F.col("usd_rate").alias("_ref"), F.lit(1).alias("_k")))
     others = rates.where((F.col("currency") != "EUR") & F.col("usd_rate").isNotNull()
                          & F.col("eur_rate").isNotNull() & (F.col("eur_rate") != 0))
-    implied = (F.col("usd_rate") / F.col("eur_rate")).cast("double")
+    implied = F.col("usd_rate").cast("double") / F.col("eur_rate").cast("double")
     out = (others.withColumn("_k", F.lit(1)).join(F.broadcast(reference), "_k")
            .select("currency", implied.alias("implied"),
                    (implied / F.col("_ref").cast("double") - 1).alias("deviation")))

@@ -19,11 +19,6 @@ from ledgerline.operators.pricing import priced_payments
 SUM_TYPE = "decimal(38,12)"
 
 
-def company_list(companies: DataFrame) -> DataFrame:
-    """One row per company id, named by the smallest name of its accounts."""
-    return companies.groupBy("company_id").agg(F.min("name").alias("name"))
-
-
 def _account_company(companies: DataFrame) -> DataFrame:
     return companies.select(F.col("iban").alias("account"), "company_id")
 
@@ -37,12 +32,15 @@ def company_balance(normalized: DataFrame, rates: DataFrame, companies: DataFram
                    .groupBy("account")
                    .agg(F.sum(F.when(F.col("side") == 1, F.col("signed"))).alias("_in"),
                         F.sum(F.when(F.col("side") == 0, -F.col("signed"))).alias("_out")))
-    per_company = (per_account.join(_account_company(companies), "account")
-                   .groupBy("company_id").agg(F.sum("_in").alias("_in"), F.sum("_out").alias("_out")))
+    # Every account of the company table, with its measures if it has any:
+    # idle companies stay, and the table is read once.
+    per_company = (companies.select(F.col("iban").alias("account"), "company_id", "name")
+                   .join(per_account, "account", "left")
+                   .groupBy("company_id")
+                   .agg(F.min("name").alias("name"), F.sum("_in").alias("_in"), F.sum("_out").alias("_out")))
     income, expenses = zero_if_null(F.col("_in")), zero_if_null(F.col("_out"))
-    return (company_list(companies).join(per_company, "company_id", "left")
-            .select("company_id", "name", income.alias("income"), expenses.alias("expenses"),
-                    (income - expenses).cast(SUM_TYPE).alias("balance")))
+    return per_company.select("company_id", "name", income.alias("income"), expenses.alias("expenses"),
+                              (income - expenses).cast(SUM_TYPE).alias("balance"))
 
 
 def internal_transfers(normalized: DataFrame, companies: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from ledgerline.functions.accounts import account_country
 from ledgerline.operators.dedup import dedup_transactions
 from ledgerline.operators.legs import parties
 from ledgerline.operators.pricing import priced_payments, transaction_enriched
-from ledgerline.plans.companies import company_list
 
 
 def interacted_countries(normalized: DataFrame, rates: DataFrame) -> DataFrame:
@@ -43,11 +42,12 @@ def company_countries(normalized: DataFrame, companies: DataFrame) -> DataFrame:
     """Every company with the sorted distinct countries it paid or was paid
     from (no rate needed); an empty list for companies without payments."""
     per_account = _account_countries(normalized).select("account", "country")
-    per_company = (per_account.join(companies.select(F.col("iban").alias("account"), "company_id"), "account")
-                   .groupBy("company_id").agg(F.array_sort(F.collect_set("country")).alias("countries")))
-    return (company_list(companies).join(per_company, "company_id", "left")
-            .select("company_id", "name",
-                    F.coalesce("countries", F.array().cast("array<string>")).alias("countries")))
+    # Every account of the company table with its countries, if any: idle
+    # companies keep an empty list, and the table is read once.
+    return (companies.select(F.col("iban").alias("account"), "company_id", "name")
+            .join(per_account, "account", "left")
+            .groupBy("company_id")
+            .agg(F.min("name").alias("name"), F.array_sort(F.collect_set("country")).alias("countries")))
 
 
 def first_interaction_month(normalized: DataFrame, companies: DataFrame) -> DataFrame:

@@ -100,3 +100,17 @@ def test_dedup_stream_drops_only_copies(spark, sf0001, landing):
 
 def test_registered_streams_run(spark, sf0001):
     assert jobs.streaming_page_records(spark, sf0001).count() == jobs.json_feed_scan(spark, sf0001).count()
+
+
+def test_page_records_restart(spark, sf001):
+    pages = Feeds(spark, sf001).pages
+    root = tempfile.mkdtemp(prefix="ledgerline-pages-")
+    parts = land_in_parts(pages, f"{root}/landed", 3)
+    stage = tempfile.mkdtemp(prefix="ledgerline-stage-")
+    paths = streams.StreamPaths(session.fresh_folder(spark, "t-pages"))
+    for step in range(3):
+        spark.read.parquet(parts[step]).write.mode("overwrite").parquet(f"{stage}/f{step}")
+        streams.page_records(spark, f"{stage}/*", paths, max_files=1)
+    cols = ["page_id", "feed", "pos", "record"]
+    got = as_counter(streams.read_batches(spark, paths.output("records"), streams.RECORD_SCHEMA), cols)
+    assert got == as_counter(jobs.json_feed_scan(spark, sf001), cols)

@@ -106,6 +106,12 @@ class Warehouse:
         return (self.spark.read.schema(schemas.TRANSACTION_TABLE).parquet(self.path("transaction"))
                 .select(*schemas.TRANSACTION_COLUMNS))
 
+    def lookup(self, table: str, key: str, value) -> DataFrame:
+        """The first row of a stored table whose ``key`` equals ``value``
+        (ordered by every column, so the answer is repeatable)."""
+        df = {"company": self.company, "rate": self.rate, "transaction": self.transactions}[table]()
+        return df.where(F.col(key) == value).orderBy(*df.columns).limit(1)
+
     def partition(self, rail: str, month: str | dt.date) -> DataFrame:
         start = month_start_instant(month).date()
         return self.transactions().where((F.col("rail") == rail) & (F.col("month") == F.lit(start)))

@@ -3,6 +3,7 @@ batch answer: nothing lost, nothing doubled."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from collections import Counter
 
@@ -114,3 +115,24 @@ def test_page_records_restart(spark, sf001):
     cols = ["page_id", "feed", "pos", "record"]
     got = as_counter(streams.read_batches(spark, paths.output("records"), streams.RECORD_SCHEMA), cols)
     assert got == as_counter(jobs.json_feed_scan(spark, sf001), cols)
+
+
+def test_dedup_stream_waits_a_bounded_time(spark):
+    from tests.feeds import d, write_feeds
+    # Made-up payments: a copy 10 minutes after the first landing is dropped;
+    # a copy three days later, after the watermark has moved on, is kept.
+    t0 = dt.datetime(2023, 3, 1, 12, tzinfo=dt.timezone.utc)
+    pay = ("t1", "NL01X", "DE01Y", d(10), "EUR", "2023-03-01T11:00:00Z")
+    first = write_feeds(spark, sepa=[(*pay, t0), (*pay, t0 + dt.timedelta(minutes=10)),
+                                     ("t2", "NL01X", "DE01Y", d(5), "EUR", "2023-03-03T11:00:00Z",
+                                      t0 + dt.timedelta(days=2))])
+    late = write_feeds(spark, sepa=[(*pay, t0 + dt.timedelta(days=3))])
+    stage = tempfile.mkdtemp(prefix="ledgerline-stage-")
+    paths = streams.StreamPaths(session.fresh_folder(spark, "t-dedup-wait"))
+    for step, folder in enumerate((first, late)):
+        spark.read.parquet(f"{folder}/sepa_feed.parquet").write.parquet(f"{stage}/f{step}")
+        empty = f"{stage}/swift{step}"
+        spark.read.parquet(f"{folder}/swift_feed.parquet").write.parquet(empty)
+        streams.dedup_payments(spark, {"sepa": f"{stage}/f*", "swift": f"{stage}/swift*"}, paths, wait="1 hour")
+    got = Counter(r["trade_id"] for r in spark.read.parquet(paths.output("payments")).collect())
+    assert got == Counter({"t1": 2, "t2": 1})

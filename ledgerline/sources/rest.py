@@ -8,7 +8,9 @@
   ``module:Class`` taking ``transport_arg``, for other transports;
 * for payment feeds: ``start`` and ``end`` (ISO instants, both included),
   ``slices`` (input partitions, default 8), ``limit`` (page size, default
-  5000) and ``max_limit`` (largest page size to grow to, default 100000).
+  5000) and ``max_limit`` (largest page size to grow to, default 100000);
+* ``pushdown``: ``true`` to narrow the paged range with filters on
+  ``timestamp`` (needs ``spark.sql.python.filterPushdown.enabled``).
 
 Payment feeds are cut into time slices; each slice is one task that pages
 through its range with a timestamp cursor. Whether the API's
@@ -34,7 +36,10 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from decimal import Decimal, InvalidOperation
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource, DataSourceReader, GreaterThan, GreaterThanOrEqual, InputPartition, LessThan,
+    LessThanOrEqual,
+)
 
 from ledgerline import schemas
 
@@ -165,16 +170,30 @@ def to_row(feed: str, record, fetched_at: dt.datetime) -> tuple:
             _text(r.get("currency")), _text(r.get("timestamp")), fetched_at)
 
 
+def _text_bound(value) -> dt.datetime | None:
+    """A bound on timestamp text as an instant: the text's date, or None."""
+    if not isinstance(value, str) or len(value) < 10:
+        return None
+    try:
+        return dt.datetime.fromisoformat(value[:10]).replace(tzinfo=dt.timezone.utc)
+    except ValueError:
+        return None
+
+
 class FeedReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.options = dict(options)
         self.feed = self.options["feed"]
+        self.start = parse_instant(self.options["start"]) if "start" in self.options else None
+        self.end = parse_instant(self.options["end"]) if "end" in self.options else None
 
     def partitions(self) -> list[InputPartition]:
         if not self.feed.startswith("transactions/"):
             return [InputPartition(None)]
-        start = parse_instant(self.options["start"])
-        end = parse_instant(self.options["end"]) + ONE_MICRO
+        start = self.start
+        end = self.end + ONE_MICRO
+        if end <= start:
+            return [InputPartition((start.isoformat(), start.isoformat()))]
         slices = int(self.options.get("slices", 8))
         step = (end - start) / slices
         bounds = [start + step * i for i in range(slices)] + [end]
@@ -199,6 +218,30 @@ class FeedReader(DataSourceReader):
             yield to_row(self.feed, record, fetched_at)
 
 
+class FilteringFeedReader(FeedReader):
+    """A feed reader that also narrows its range with pushed-down filters.
+    Spark only accepts it when ``spark.sql.python.filterPushdown.enabled``
+    is true; choose it with ``option("pushdown", "true")``."""
+
+    def pushFilters(self, filters):
+        """Narrow the paged range with bounds on the ``timestamp`` text.
+
+        Text carries a local date at most a day away from its UTC instant, so
+        a text bound narrows the range to a superset with a day of slack.
+        Every filter is still returned, so Spark applies it exactly."""
+        for f in filters:
+            ranged = isinstance(f, (GreaterThan, GreaterThanOrEqual, LessThan, LessThanOrEqual))
+            if not (ranged and self.feed.startswith("transactions/") and f.attribute == ("timestamp",)):
+                yield f
+                continue
+            bound = _text_bound(f.value)
+            if bound is not None and isinstance(f, (GreaterThan, GreaterThanOrEqual)) and self.start:
+                self.start = max(self.start, bound - dt.timedelta(days=1))
+            elif bound is not None and isinstance(f, (LessThan, LessThanOrEqual)) and self.end:
+                self.end = min(self.end, bound + dt.timedelta(days=2))
+            yield f
+
+
 class FeedSource(DataSource):
     """``spark.read.format("ledgerline.feed")``: one feed of the REST API."""
 
@@ -210,6 +253,8 @@ class FeedSource(DataSource):
         return FEED_SCHEMAS[self.options["feed"]]
 
     def reader(self, schema) -> FeedReader:
+        if self.options.get("pushdown", "false").lower() == "true":
+            return FilteringFeedReader(self.options)
         return FeedReader(self.options)
 
 

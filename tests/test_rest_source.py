@@ -127,3 +127,16 @@ def test_paging_reads_each_row_once(offsets, limit, inclusive, cut):
         return
     got = [r["k"] for r in rest.page_range(fetch, lo, hi, limit, max_limit)]
     assert sorted(got) == sorted(r["k"] for r in rows if lo <= r["at"] < hi)
+
+
+def test_time_filters_narrow_the_paged_range(spark, api_folder):
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    try:
+        df = read(spark, api_folder, "exclusive", feed="transactions/sepa", start="2023-03-01T00:00:00Z",
+                  end="2023-03-31T23:59:59.999999Z", slices=4, limit=9, pushdown="true")
+        narrowed = df.where((df.timestamp >= "2023-03-10") & (df.timestamp < "2023-03-12"))
+        got = Counter((r["id"], r["timestamp"]) for r in narrowed.collect())
+    finally:
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", "false")
+    want = Counter({k: v for k, v in expected(api_folder).items() if "2023-03-10" <= k[1] < "2023-03-12"})
+    assert got == want and got

@@ -217,7 +217,7 @@ class Warehouse:
         return self.load_months({rail: feed}, month, month)
 
     def backfill(self, feeds: dict[str, DataFrame], first: str = "2021-01", last: str = "2024-12",
-                 months_per_job: int = 12, skip: set[str] | None = None) -> list[LoadReport]:
+                 months_per_job: int = 24, skip: set[str] | None = None) -> list[LoadReport]:
         """Load a range of months in chunks, each chunk one job.
 
         Every chunk replaces its own partitions, so a backfill stopped part

@@ -14,7 +14,9 @@ Sub-packages:
 * ``plans``      the reports built from those operators
 * ``warehouse``  stored tables: refresh, monthly loads, backfill, views
 * ``streaming``  Structured Streaming versions of ingest and live reports
-* ``jobs``       one function per named job, taking (spark, folder)
+* ``sql``        DuckDB statements of what the reports return, used by tests
+* ``jobs``       one function per named job, taking (spark, folder);
+                 ``python -m ledgerline <job> <folder>`` runs one
 """
 
 __version__ = "0.1.0"

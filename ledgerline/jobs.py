@@ -190,6 +190,11 @@ def non_client_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.non_client_accounts(i.normalized, i.rates, i.companies)
 
 
+def dormant_client_accounts(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    i = Inputs(spark, folder)
+    return accounts.dormant_client_accounts(i.normalized, i.companies, days)
+
+
 def idle_client_accounts(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     return accounts.idle_client_accounts(i.normalized, i.companies)

@@ -47,6 +47,22 @@ def account_activity_span(normalized: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("payments"), F.countDistinct("month").alias("active_months")))
 
 
+def dormant_client_accounts(normalized: DataFrame, companies: DataFrame, days: int = 90) -> DataFrame:
+    """Client accounts whose last whole payment lies more than ``days`` days
+    before the latest payment on either rail, with their last activity.
+
+    Activity is aggregated per account first; the latest payment is a
+    one-row aggregate of those per-account results, joined back by
+    broadcast."""
+    span = account_activity_span(normalized)
+    latest = span.agg(F.max("last_timestamp").alias("_latest")).withColumn("_k", F.lit(1))
+    cutoff = F.col("_latest") - F.make_dt_interval(F.lit(days))
+    clients = companies.select(F.col("iban").alias("account"), "company_id", "name")
+    return (span.join(clients, "account").withColumn("_k", F.lit(1)).join(F.broadcast(latest), "_k")
+            .where(F.col("last_timestamp") < cutoff)
+            .select("account", "company_id", "name", "last_timestamp", "payments"))
+
+
 def non_client_accounts(normalized: DataFrame, rates: DataFrame, companies: DataFrame) -> DataFrame:
     """Accounts in payments that are not client accounts (exact match), with
     payments taken part in and EUR volume of the priced ones."""

@@ -195,6 +195,11 @@ def dormant_client_accounts(spark: SparkSession, folder: str, days: int = 90) ->
     return accounts.dormant_client_accounts(i.normalized, i.companies, days)
 
 
+def new_counterparties(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return accounts.new_counterparties(i.normalized, i.companies)
+
+
 def idle_client_accounts(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     return accounts.idle_client_accounts(i.normalized, i.companies)

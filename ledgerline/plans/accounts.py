@@ -63,6 +63,20 @@ def dormant_client_accounts(normalized: DataFrame, companies: DataFrame, days: i
             .select("account", "company_id", "name", "last_timestamp", "payments"))
 
 
+def new_counterparties(normalized: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per client account and UTC month: how many counterparties it dealt
+    with for the first time that month (whole payments, either direction,
+    no rate needed). First contacts are found per (account, counterparty)
+    pair, then counted per account and month."""
+    first = (parties(dedup_transactions(normalized), keep=["month"])
+             .where(F.col("counterparty").isNotNull())
+             .groupBy("account", "counterparty").agg(F.min("month").alias("month")))
+    clients = companies.select(F.col("iban").alias("account"), "company_id")
+    return (first.groupBy("account", "month").agg(F.count(F.lit(1)).alias("new_counterparties"))
+            .join(clients, "account")
+            .select("account", "company_id", "month", "new_counterparties"))
+
+
 def non_client_accounts(normalized: DataFrame, rates: DataFrame, companies: DataFrame) -> DataFrame:
     """Accounts in payments that are not client accounts (exact match), with
     payments taken part in and EUR volume of the priced ones."""

@@ -140,3 +140,35 @@ def test_time_filters_narrow_the_paged_range(spark, api_folder):
         spark.conf.set("spark.sql.python.filterPushdown.enabled", "false")
     want = Counter({k: v for k, v in expected(api_folder).items() if "2023-03-10" <= k[1] < "2023-03-12"})
     assert got == want and got
+
+
+def test_http_transport_retries_busy_answers(monkeypatch):
+    import io
+    import urllib.error
+
+    answers = [429, 503, 200]
+    seen = []
+
+    class Response(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(url, timeout):
+        seen.append(url)
+        code = answers.pop(0)
+        if code != 200:
+            raise urllib.error.HTTPError(url, code, "busy", {}, io.BytesIO(b'{"error": "busy"}'))
+        return Response(b"[]")
+
+    monkeypatch.setattr(rest.urllib.request, "urlopen", fake_urlopen)
+    monkeypatch.setattr(rest.time, "sleep", lambda s: None)
+    transport = rest.HttpTransport("https://api.invalid/", retries=4)
+    assert transport.get("/transactions/sepa", {"limit": "2"}) == (200, "[]")
+    assert len(seen) == 3 and seen[0] == "https://api.invalid/transactions/sepa?limit=2"
+    answers[:] = [404]
+    assert transport.get("/companies", {})[0] == 404

@@ -185,3 +185,18 @@ def test_reload_part_of_a_month_keeps_the_rest(spark, sf0001):
     assert rows(wh.partition("sepa", "2023-03"), ["id"] + COLS) == before
     wh.truncate("company")
     assert wh.company().count() == 0
+
+
+def test_both_rails_load_one_month_at_once(spark, sf0001):
+    from concurrent.futures import ThreadPoolExecutor
+    feeds = Feeds(spark, sf0001)
+    wh = fresh(spark)
+    with ThreadPoolExecutor(2) as pool:
+        done = [pool.submit(wh.load_month, feed, rail, "2023-03")
+                for rail, feed in (("sepa", feeds.sepa), ("swift", feeds.swift))]
+        for job in done:
+            job.result()
+    march = dt.date(2023, 3, 1)
+    for rail, feed in (("sepa", feeds.sepa), ("swift", feeds.swift)):
+        expected = normalize.normalize_rail(feed, rail).where(F.col("month") == march)
+        assert rows(wh.partition(rail, "2023-03")) == rows(expected)

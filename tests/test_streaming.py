@@ -60,6 +60,10 @@ def test_ingest_restart(spark, sf0001, landing):
     cols = ["rail", "trade_id", "payer", "receiver", "amount", "currency", "timestamp", "month", "fetched_at"]
     assert as_counter(streams.raw_table(spark, paths), cols) == \
         as_counter(jobs.normalized_transactions(spark, sf0001), cols)
+    quarantined = spark.read.parquet(paths.output("quarantine"))
+    no_time = jobs.payment_quarantine(spark, sf0001).where(F.array_contains("reasons", "no_timestamp"))
+    keys = ["rail", "trade_id", "raw_timestamp", "fetched_at"]
+    assert as_counter(quarantined, keys) == as_counter(no_time, keys)
 
 
 def test_balance_restart(spark, sf0001, landing):

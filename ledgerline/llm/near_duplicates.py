@@ -5,9 +5,11 @@ signatures that differ in at most 15 positions agree in at least 3 positions of
 some chunk. Each chunk is filed once under every way to leave one position out,
 which finds all such pairs. Candidates are then confirmed on their full sets.
 
-Groups of copies cost no pairs: equal sets are one class, every class is first
-compared with the smallest of its bucket, and only classes that are still in
-different components are compared with each other.
+Groups of copies cost no pairs: equal sets are one class, and every class is
+first compared with the smallest of its bucket. Buckets that then still hold
+several components may hide further links, or just texts that share a passage.
+Their classes are compared across components wherever they share one of their
+rarest shingles, as two sets with enough in common always do.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ POSITIONS, CHUNK, LANES = 32, 4, 8
 MOST_DIFFERENT = 2 * (POSITIONS // CHUNK) - 1
 # Document ids, of eight bytes each, that may be broadcast to choose texts.
 BROADCAST_IDS = 1_000_000
+# Texts that show which shingles are frequent; decides the order of comparisons, not their result.
+ORDER_SAMPLE = 4000
 _SALTS = mixed(np.arange(1, POSITIONS + 1, dtype=np.uint64))[:, None]
 
 
@@ -108,6 +112,62 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
             .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))
 
 
+def _several(filed: DataFrame) -> DataFrame:
+    """The keys under which more than one component is filed."""
+    return filed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low < high").select("key")
+
+
+def _across(classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) from different components that may have enough in common.
+
+    Of two such sets, ordered alike, the first (100 - ``percent``) percent
+    always share an element. Any order is right; shingles that are frequent in
+    a sample come last, so that a common passage brings no texts together.
+    """
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(
+        broadcast_if_bounded(classes.select(F.col("id").alias("doc_id")), BROADCAST_IDS), "doc_id", "left_semi")
+
+    def shingles(sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        words = WordHashes()
+        found = [shingle_set(text.as_py(), width, words) for text in sample.column("text")]
+        values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+        return values[counts > 1], counts[counts > 1]
+
+    chosen = classes.orderBy(F.xxhash64("id")).limit(ORDER_SAMPLE).select(F.col("id").alias("doc_id"))
+    frequent, counts = shingles(texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").toArrow())
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordHashes()
+        for batch in batches:
+            found, sizes = [], []
+            for text in batch.column("text"):
+                own = shingle_set(text.as_py(), width, words)
+                sizes.append(len(own))
+                if len(frequent):
+                    at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
+                    own = own[np.argsort(np.where(frequent[at] == own, counts[at], 0), kind="stable")]
+                found.append(own[:len(own) - (len(own) * percent + 99) // 100 + 1].view(np.int64))
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+                                  names=["id", "size", "keys"])
+
+    filed = texts.mapInArrow(rarest, "id long, size long, keys array<long>").join(classes, "id").select(
+        "id", "component", "size", F.posexplode("keys").alias("place", "key"))
+    filed = cut_lineage(filed.join(_several(filed), "key"))
+    # Components first, then their members: those of one component never meet.
+    present = filed.select("key", "component").distinct()
+    meetings = present.join(present.select("key", F.col("component").alias("other")), "key").where("component < other")
+    one = filed.select("key", "component", *[F.col(c).alias(f"{c}_a") for c in ("id", "size", "place")])
+    two = filed.select(F.col("key").alias("same"), F.col("component").alias("other"),
+                       *[F.col(c).alias(f"{c}_b") for c in ("id", "size", "place")])
+    # Behind the first element that two sets share, enough must be left in both.
+    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    enough = (100 + percent) * left >= percent * (F.col("size_a") + F.col("size_b"))
+    meetings = meetings.join(one, ["key", "component"]).withColumnRenamed("other", "facing")
+    return meetings.join(two, (F.col("key") == F.col("same")) & (F.col("facing") == F.col("other")) & enough).select(
+        F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id for every document.
 
@@ -135,18 +195,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     stars = cut_lineage(near(filed.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()))
     links = cut_lineage(_confirmed(stars, docs, width, percent))
     groups = connected_components(links)
-    # Buckets that still hold several components: compare across them.
     filed = filed.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    open_keys = filed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = filed.join(open_keys.select("key"), "key").join(classes, "id").select("key", "id", "component", "signature", "size")
-    one, two = [rest.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "signature", "size")])
-                for side in "ab"]
-    across = one.join(two, (one.key == two.key) & (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
-                      & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-                      & (_different("signature_a", "signature_b") <= MOST_DIFFERENT))
-    across = cut_lineage(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-                         .join(stars, ["a", "b"], "left_anti"))
+    unsettled = filed.join(_several(filed), "key").groupBy("id").agg(F.first("component").alias("component"))
+    across = _across(cut_lineage(unsettled), docs, width, percent)
+    across = cut_lineage(near(across.join(stars, ["a", "b"], "left_anti")))
     groups = connected_components(links.unionByName(_confirmed(across, docs, width, percent)))
     members = classes.select("content", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "content", F.coalesce("component", "id").alias("group"))

@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _trimmed(text: Column) -> Column:
+    """Without white space of any kind at both ends."""
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+
+
 def parse_account_list(text: Column | str) -> Column:
     """Company account-list text to an array of accounts, without evaluating it.
 
@@ -14,12 +19,12 @@ def parse_account_list(text: Column | str) -> Column:
     ignored, and ``[]`` holds nothing. Text without brackets is one account,
     trimmed. Null gives an empty list.
     """
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
-    bracketed = t.rlike(r"^(\[.*\]|\(.*\))$")
+    t = _trimmed(F.col(text) if isinstance(text, str) else text)
+    bracketed = t.rlike(r"(?s)^(\[.*\]|\(.*\))\z")
     inner = F.substring(t, F.lit(2), F.length(t) - 2)
     items = F.transform(
         F.split(inner, ","),
-        lambda x: F.regexp_replace(F.trim(x), r"""^['"]|['"]$""", ""),
+        lambda x: F.regexp_replace(_trimmed(x), r"""^['"]|['"]\z""", ""),
     )
     listed = F.filter(items, lambda x: x != "")
     single = F.when(t != "", F.array(t)).otherwise(F.array().cast("array<string>"))

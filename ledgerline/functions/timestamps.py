@@ -19,7 +19,7 @@ ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 # fraction digits, a zone. Behind this check Spark's built-in string-to-
 # timestamp cast parses exactly like ISO_INSTANT_PATTERN (impossible dates
 # and times give null) at about half the cost of a pattern parser.
-ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

@@ -274,7 +274,7 @@ def rate_consistency(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
     session.ensure_utc(spark)
-    return with_surrogate_key(normalize.normalized_transactions(f.sepa, f.swift, with_origin=True))
+    return with_surrogate_key(normalize.normalized_transactions(f.sepa, f.swift))
 
 
 def _interval(spark: SparkSession, folder: str, rail: str, start: str, end: str) -> DataFrame:

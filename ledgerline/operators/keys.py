@@ -1,17 +1,10 @@
 """Surrogate keys for stored payment rows.
 
 A key must be unique even across identical rows, identical on every rerun,
-and unaffected by rows of other months.
-
-* Rows read straight from landed Parquet files carry their ``origin`` (file
-  and row number, see ``normalize.landed_position``); the key is rail, event
-  time in microseconds and that origin. No shuffle is needed.
-* Otherwise rows are grouped by their content (copies collapse map-side) and
-  each group is expanded back to its copies, numbered 1..n; the key is rail,
-  event time, a content hash and the copy number.
-
-Either way a key depends only on the row itself, never on partitioning or on
-other rows.
+and unaffected by rows of other months or by how the landed files are laid
+out. It is made of rail, event time, a hash of the payment's content, and the
+number of the copy. Identical rows are counted map-side and expanded again, so
+the shuffle carries each payment once.
 """
 
 from __future__ import annotations
@@ -25,9 +18,6 @@ from ledgerline.schemas import PAYMENT_KEY, TRANSACTION_COLUMNS
 def with_surrogate_key(payments: DataFrame) -> DataFrame:
     """Rows of the stored-table shape (no fetched_at) with a unique ``id``."""
     micros = F.unix_micros("timestamp").cast("string")
-    if "origin" in payments.columns:
-        key = F.concat_ws("-", F.col("rail"), micros, F.col("origin"))
-        return payments.withColumn("id", key).select(*TRANSACTION_COLUMNS)
     content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in PAYMENT_KEY if c != "rail"])), 256)
     grouped = (payments.groupBy(*PAYMENT_KEY, "month").agg(F.count(F.lit(1)).alias("_copies"))
                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))))

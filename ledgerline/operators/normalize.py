@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.accounts import account_country, parse_account_list
@@ -11,19 +10,7 @@ from ledgerline.functions.timestamps import parse_feed_timestamp, utc_month
 from ledgerline.schemas import NORMALIZED_COLUMNS, RAIL_PARTIES
 
 
-def landed_position(feed: DataFrame) -> Column | None:
-    """Where a row was landed: a hash of its file and its row number in that
-    file. Landed files are never rewritten, so this identifies the row on
-    every read. None when the feed is not read straight from Parquet files."""
-    try:
-        feed.select(F.col("_metadata.row_index"))
-    except AnalysisException:
-        return None
-    return F.concat_ws(":", F.substring(F.sha2(F.col("_metadata.file_path"), 256), 1, 16),
-                       F.col("_metadata.row_index").cast("string"))
-
-
-def rail_rows(feed: DataFrame, rail: str, with_origin: bool = False) -> DataFrame:
+def rail_rows(feed: DataFrame, rail: str) -> DataFrame:
     """A landed payment feed in the common shape, unusable timestamps kept.
 
     Parties become ``payer``/``receiver`` and the feed's id ``trade_id``;
@@ -32,8 +19,6 @@ def rail_rows(feed: DataFrame, rail: str, with_origin: bool = False) -> DataFram
     """
     payer, receiver = RAIL_PARTIES[rail]
     ts = parse_feed_timestamp("timestamp")
-    origin = landed_position(feed) if with_origin else None
-    extra = [origin.alias("origin")] if origin is not None else []
     return feed.select(
         F.lit(rail).alias("rail"),
         F.col("id").alias("trade_id"),
@@ -45,26 +30,21 @@ def rail_rows(feed: DataFrame, rail: str, with_origin: bool = False) -> DataFram
         utc_month(ts).alias("month"),
         "fetched_at",
         F.col("timestamp").alias("raw_timestamp"),
-        *extra,
     )
 
 
-def normalize_rail(feed: DataFrame, rail: str, with_origin: bool = False) -> DataFrame:
-    """Usable rows of one rail in the common schema; copies stay copies.
-    With ``with_origin``, an ``origin`` column (see ``landed_position``) is
-    kept when the feed is read from files."""
-    rows = rail_rows(feed, rail, with_origin)
-    cols = NORMALIZED_COLUMNS + (["origin"] if "origin" in rows.columns else [])
-    return rows.where(F.col("timestamp").isNotNull()).select(*cols)
+def normalize_rail(feed: DataFrame, rail: str) -> DataFrame:
+    """Usable rows of one rail in the common schema; copies stay copies."""
+    return rail_rows(feed, rail).where(F.col("timestamp").isNotNull()).select(*NORMALIZED_COLUMNS)
 
 
-def normalized_transactions(sepa: DataFrame, swift: DataFrame, with_origin: bool = False) -> DataFrame:
+def normalized_transactions(sepa: DataFrame, swift: DataFrame) -> DataFrame:
     """Both rails in one schema, one row per feed row with a usable timestamp.
 
     Columns: rail, trade_id, payer, receiver, amount, currency, timestamp,
     month, fetched_at. Nothing is deduplicated and no rate is needed.
     """
-    return normalize_rail(sepa, "sepa", with_origin).unionByName(normalize_rail(swift, "swift", with_origin))
+    return normalize_rail(sepa, "sepa").unionByName(normalize_rail(swift, "swift"))
 
 
 def company_accounts(companies: DataFrame) -> DataFrame:
@@ -75,12 +55,9 @@ def company_accounts(companies: DataFrame) -> DataFrame:
     listed under two companies, or two versions of one company id, gives two
     rows. ``country`` is the first two characters of the account.
     """
-    # Clustering by account lets the distinct and the per-account key check
-    # of ``company_table`` share this one exchange.
     return (companies
             .select(F.explode(parse_account_list("ibans")).alias("iban"),
                     F.col("id").alias("company_id"), "name", "address")
-            .repartition("iban")
             .distinct()
             .withColumn("country", account_country("iban")))
 
@@ -89,13 +66,13 @@ def company_table(accounts: DataFrame) -> DataFrame:
     """The client-account table: accounts that occur in exactly one row of
     ``company_accounts``. Contested accounts are left out (see key checks).
 
-    A count over a window by account reuses the account clustering of
-    ``company_accounts``, so no further exchange and no self-join is needed.
+    The result is dealt out anew, so that it isn't clustered by account: a join
+    then makes an exchange of its own on both sides, whose skewed partitions
+    adaptive execution may split. The table is small beside the payments.
     """
-    per_account = Window.partitionBy("iban")
-    return (accounts.withColumn("_rows", F.count(F.lit(1)).over(per_account))
-            .where(F.col("_rows") == 1)
-            .select("iban", "company_id", "name", "address", "country"))
+    columns = ["company_id", "name", "address", "country"]
+    return (accounts.groupBy("iban").agg(F.count(F.lit(1)).alias("_rows"), *[F.first(c).alias(c) for c in columns])
+            .where(F.col("_rows") == 1).select("iban", *columns).hint("rebalance"))
 
 
 def rate_table(rates: DataFrame) -> DataFrame:

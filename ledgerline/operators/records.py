@@ -1,7 +1,8 @@
 """Landed API responses: split into records, convert, validate.
 
-Bodies are parsed once into Variant (``try_parse_json``); a readable page has
-status 200 and a body that is a JSON array. Field checks look at each value's
+Bodies are parsed once, element by element, into Variant, so a response of any
+length can be read; a readable page has status 200 and a body that is a JSON
+array and nothing else. Field checks look at each value's
 Variant type, which tells a missing key (SQL null) from an explicit JSON null
 (``VOID``), text from numbers, and whole from fractional numbers. All of it
 is built-in and vectorised; no record passes through Python.
@@ -34,7 +35,12 @@ CONTRACTS = {
 
 
 def _parsed_pages(pages: DataFrame) -> DataFrame:
-    array = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    # Of a repeated key the last value counts, as JSON parsers commonly have it.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Within brackets of its own, text behind the array makes a second element or an error.
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<array<variant>>",
+                        {"allowNonNumericNumbers": "false"})
+    array = F.when(F.size(whole) == 1, whole[0])
     return pages.select("page_id", "feed", "status", "fetched_at", array.alias("_records"))
 
 
@@ -161,9 +167,11 @@ def inferred_records(records: DataFrame, feed: str) -> DataFrame:
 
     The schema is the merge of every record's Variant schema, computed by a
     distributed aggregate (one string per feed reaches the driver); the
-    records are then cast to it."""
+    records are then cast to it. Elements that are not objects have no say in
+    the schema and give rows without values."""
     mine = records.where(F.col("feed") == feed)
-    ddl = mine.agg(F.schema_of_variant_agg("value").alias("s")).first()["s"]
+    objects = mine.where(F.schema_of_variant("value").startswith("OBJECT"))
+    ddl = objects.agg(F.schema_of_variant_agg("value").alias("s")).first()["s"]
     if ddl is None or not ddl.startswith("OBJECT<"):
         return mine.select("page_id", F.col("pos").cast("int").alias("pos"), F.to_json("value").alias("record"))
     struct = "STRUCT<" + ddl[len("OBJECT<"):]

@@ -119,7 +119,8 @@ def account_statement(normalized: DataFrame, rates: DataFrame, account: str) ->
            .where(F.col("account") == account))
     order = [F.col(c).asc_nulls_first() for c in
              ("timestamp", "trade_id", "payer", "receiver", "amount", "currency", "side")]
-    out = running_totals(own, order, "signed", seq_name="seq", total_name="running_balance")
+    day = F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000))
+    out = running_totals(own, order, "signed", day, seq_name="seq", total_name="running_balance")
     return out.select("seq", "rail", "trade_id", "timestamp", "counterparty", "currency", "amount",
                       F.col("signed").alias("signed_eur"),
                       F.col("running_balance").cast(SUM_TYPE).alias("running_balance"))

@@ -19,33 +19,33 @@ NOW = "2024-05-06T07:08:09.123456Z"
 def test_valid_records_have_no_errors(spark):
     at = dt.datetime(2024, 5, 6, tzinfo=UTC)
     bodies = {
-        "companies": [{"id": 1, "name": "ACME Corp", "address": "123 Main St", "ibans": "NL12ABCD34567890"}],
-        "exchange-rates": [{"currency": "USD", "usd_rate": 1.0, "eur_rate": 0.85}],
-        "transactions/sepa": [{"id": "987654321", "amount": 200.0, "currency": "EUR", "timestamp": NOW,
-                               "payer": "John Doe", "receiver": "Jane Smith"}],
-        "transactions/swift": [{"id": "567890123", "amount": 300.0, "currency": "USD", "timestamp": NOW,
-                                "sender": "John Doe", "beneficiary": "Jane Smith"}],
+        "companies": [{"id": 1, "name": "Tern & Daughters", "address": "Quay 7, Harlingen", "ibans": "NL55TERN0042424242"}],
+        "exchange-rates": [{"currency": "USD", "usd_rate": 1.0, "eur_rate": 0.91}],
+        "transactions/sepa": [{"id": "300100200", "amount": 41.5, "currency": "EUR", "timestamp": NOW,
+                               "payer": "NL55TERN0042424242", "receiver": "FR09GULL0031313131"}],
+        "transactions/swift": [{"id": "300100201", "amount": 87.25, "currency": "USD", "timestamp": NOW,
+                                "sender": "NL55TERN0042424242", "beneficiary": "FR09GULL0031313131"}],
     }
     pages = [(i, feed, f"/{feed}", 200, at, json.dumps(body)) for i, (feed, body) in enumerate(bodies.items())]
     folder = write_feeds(spark, pages=pages)
     assert jobs.validate_records(spark, folder).count() == 0
     assert jobs.json_feed_scan(spark, folder).count() == 4
     accounts = [tuple(r) for r in jobs.company_scan(spark, folder).collect()]
-    assert accounts == [("NL12ABCD34567890", 1, "ACME Corp", "123 Main St", "NL")]
+    assert accounts == [("NL55TERN0042424242", 1, "Tern & Daughters", "Quay 7, Harlingen", "NL")]
 
 
 def test_tables_store_and_find_one_row(spark):
     wh = Warehouse(spark, session.fresh_folder(spark, "test-carried"))
     wh.bootstrap()
-    write_table(spark.createDataFrame([("NL123456789", 1, "Company A", "123 Main St", "Netherlands")],
+    write_table(spark.createDataFrame([("BE77KNOT0011", 1, "Knot Works", "Quay 7, Harlingen", "BE")],
                                       schemas.COMPANY_TABLE), wh.path("company"))
-    write_table(spark.createDataFrame([("USD", Decimal("1.0"), Decimal("0.9"))], schemas.RATE_TABLE),
+    write_table(spark.createDataFrame([("USD", Decimal("1.1"), Decimal("0.97"))], schemas.RATE_TABLE),
                 wh.path("rate"))
-    assert wh.lookup("company", "iban", "NL123456789").first()["name"] == "Company A"
-    assert float(wh.lookup("rate", "currency", "USD").first()["eur_rate"]) == 0.9
-    row = ("x-1", "123456789", "Company A", "Company B", Decimal("100.0"), "USD",
+    assert wh.lookup("company", "iban", "BE77KNOT0011").first()["name"] == "Knot Works"
+    assert float(wh.lookup("rate", "currency", "USD").first()["eur_rate"]) == 0.97
+    row = ("x-1", "300100202", "Knot Works", "Reef Supplies", Decimal("12.75"), "USD",
            dt.datetime(2024, 5, 6, tzinfo=UTC), "sepa", dt.date(2024, 5, 1))
     write_table(spark.createDataFrame([row], schemas.TRANSACTION_TABLE), wh.path("transaction"), "append",
                 partition_by=["rail", "month"])
-    found = wh.lookup("transaction", "trade_id", "123456789").first()
-    assert (found["payer"], found["receiver"], found["rail"]) == ("Company A", "Company B", "sepa")
+    found = wh.lookup("transaction", "trade_id", "300100202").first()
+    assert (found["payer"], found["receiver"], found["rail"]) == ("Knot Works", "Reef Supplies", "sepa")

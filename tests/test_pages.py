@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import re
+import subprocess
+import sys
 from collections import Counter
 from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.operators.records import inferred_records, split_pages
+from ledgerline.sources.feeds import Feeds
 from tests.feeds import write_feeds
 
 UTC = dt.timezone.utc
@@ -242,3 +248,44 @@ def test_account_list_styles(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r["a"] for r in df.select(parse_account_list("t").alias("a")).collect()]
     assert got == [python_account_list(t) for t in texts]
+
+
+def _pages(spark, *bodies):
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    return write_feeds(spark, pages=[(i, "companies", "/companies", 200, at, body) for i, body in enumerate(bodies)])
+
+
+def test_only_whole_arrays_are_readable(spark):
+    folder = _pages(spark, '[{"id":1}] trailing', "[1],[2]", '{"id":1}', "", "null", '[{"id":2,"id":3}, 4]')
+    records = {(r["page_id"], r["pos"], r["record"]) for r in jobs.json_feed_scan(spark, folder).collect()}
+    assert records == {(5, 0, '{"id":3}'), (5, 1, "4")}
+    assert {r["page_id"] for r in jobs.failed_pages(spark, folder).collect()} == {0, 1, 2, 3, 4}
+
+
+LONG_RESPONSE = """
+from pyspark.sql import SparkSession, functions as F
+from ledgerline.operators.records import split_pages
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+record = F.concat(F.lit('{"id":'), "id", F.lit(',"name":"' + "x" * 1000 + '"}'))
+body = F.concat(F.lit("["), F.array_join(F.array_repeat(record, 137_000), ","), F.lit("]"))
+page = spark.range(1).select(F.col("id").alias("page_id"), F.lit("companies").alias("feed"), F.lit(200).alias("status"),
+                             F.current_timestamp().alias("fetched_at"), body.alias("body"))
+records, failed = split_pages(page)
+print("records", records.count(), "failed", failed.count())
+"""
+
+
+def test_very_long_response_keeps_its_records():
+    """140 MB in one body, more than a single Variant may hold; in a process with the memory for it."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": "--driver-memory 6g pyspark-shell",
+                        "PYTHONPATH": os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])}
+    for name in ("PYSPARK_GATEWAY_PORT", "PYSPARK_GATEWAY_SECRET"):
+        env.pop(name, None)
+    done = subprocess.run([sys.executable, "-c", LONG_RESPONSE], env=env, capture_output=True, text=True, timeout=300)
+    assert "records 137000 failed 0" in done.stdout, done.stderr[-2000:]
+
+
+def test_inferred_columns_survive_a_stray_element(spark):
+    records, _ = split_pages(Feeds(spark, _pages(spark, '[{"id":1,"name":"a"}, 7]')).pages)
+    assert {"id", "name"} <= set(inferred_records(records, "companies").columns)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.operators.ordered import running_totals
+from ledgerline.operators.normalize import company_accounts, company_table
+from ledgerline.sources.feeds import Feeds
 from tests.feeds import d, write_feeds
 
 UTC = dt.timezone.utc
@@ -55,10 +57,44 @@ def test_statement_of_hot_account(spark, hot_folder):
     assert [s for s, _, _ in got] == list(range(1, len(want) + 1))
 
 
+def test_running_totals_agree_with_a_plain_sum(spark):
+    """100,000 rows with every column kept, twice."""
+    rows = (spark.range(100_000).withColumn("at", F.pmod(F.xxhash64("id"), F.lit(5000)))
+            .withColumn("v", (F.col("id") % 13 - 6).cast("decimal(10,2)")).withColumn("note", F.lit("kept")))
+    plain, total = {}, Decimal(0)
+    for seq, r in enumerate(sorted(rows.collect(), key=lambda r: (r["at"], r["id"])), 1):
+        total += r["v"]
+        plain[r["id"]] = (seq, total)
+    for _ in range(2):
+        got = running_totals(rows, [F.col("at"), F.col("id")], "v", F.floor(F.col("at") / 100)).collect()
+        assert {r["id"]: (r["seq"], r["running_total"]) for r in got} == plain
+
+
+def test_company_join_splits_a_hot_account(spark, hot_folder):
+    """The company table is joined by an exchange that adaptive execution may split."""
+    companies = Feeds(spark, hot_folder[0]).companies
+    table = company_table(company_accounts(companies))
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        payments = spark.range(0, 60_000, 1, 6).select(
+            F.when(F.col("id") % 3 > 0, HOT).otherwise(F.concat(F.lit("X"), "id")).alias("iban"), F.sha2(F.hex("id"), 256).alias("note"))
+        joined = payments.join(table, "iban", "left")
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_running_totals_many_ranges(spark):
     rows = [(i // 7, i, Decimal(i % 5) - 2) for i in range(500)]
     df = spark.createDataFrame(rows, "g int, i int, v decimal(10,0)")
-    out = running_totals(df, [F.col("i")], "v", ranges=13).orderBy("i").collect()
+    out = running_totals(df, [F.col("i")], "v", F.floor(F.col("i") / 40)).orderBy("i").collect()
     expected = 0
     for r in out:
         expected += r["v"]

@@ -155,16 +155,22 @@ def _across(classes: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
         "id", "component", "size", F.posexplode("keys").alias("place", "key"))
     filed = cut_lineage(filed.join(_several(filed), "key"))
     # Components first, then their members: those of one component never meet.
-    present = filed.select("key", "component").distinct()
-    meetings = present.join(present.select("key", F.col("component").alias("other")), "key").where("component < other")
-    one = filed.select("key", "component", *[F.col(c).alias(f"{c}_a") for c in ("id", "size", "place")])
-    two = filed.select(F.col("key").alias("same"), F.col("component").alias("other"),
-                       *[F.col(c).alias(f"{c}_b") for c in ("id", "size", "place")])
     # Behind the first element that two sets share, enough must be left in both.
-    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    enough = (100 + percent) * left >= percent * (F.col("size_a") + F.col("size_b"))
-    meetings = meetings.join(one, ["key", "component"]).withColumnRenamed("other", "facing")
-    return meetings.join(two, (F.col("key") == F.col("same")) & (F.col("facing") == F.col("other")) & enough).select(
+    def enough(left_a: str, left_b: str, size_a: str, size_b: str) -> Column:
+        return (100 + percent) * F.least(left_a, left_b) >= percent * (F.col(size_a) + F.col(size_b))
+
+    filed = filed.withColumn("left", F.col("size") - F.col("place"))
+    present = filed.groupBy("key", "component").agg(F.max("left").alias("left"), F.min("size").alias("size"))
+    facing = present.select(F.col("key").alias("same"), F.col("component").alias("facing"),
+                            F.col("left").alias("left_b"), F.col("size").alias("size_b"))
+    meetings = present.join(facing, (F.col("key") == F.col("same")) & (F.col("component") < F.col("facing"))
+                            & enough("left", "left_b", "size", "size_b")).select("key", "component", "facing")
+    one = filed.select("key", "component", *[F.col(c).alias(f"{c}_a") for c in ("id", "size", "left")])
+    two = filed.select(F.col("key").alias("same"), F.col("component").alias("other"),
+                       *[F.col(c).alias(f"{c}_b") for c in ("id", "size", "left")])
+    return meetings.join(one, ["key", "component"]).join(
+        two, (F.col("key") == F.col("same")) & (F.col("facing") == F.col("other"))
+        & enough("left_a", "left_b", "size_a", "size_b")).select(
         F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 

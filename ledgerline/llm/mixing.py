@@ -17,6 +17,8 @@ GOLDEN = 0.6180339887498949
 BLOCK_WORDS = 128
 # Equal parts of the unit interval; each slot meets the few sources of its part.
 GRID = 4096
+# Slots that are ranked together.
+SLOT_RANGE = 2048
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def _slots(targets: DataFrame, block_words: int) -> DataFrame:
     # A source too small to be met by any point still gets one slot, at the end.
     missed = parts.join(dealt.select("source_no").distinct(), "source_no", "left_anti").select(
         "source_no", (F.lit(count) + F.col("source_no")).alias("slot"))
-    return running_total(dealt.unionByName(missed), "source_no", F.floor(F.col("slot") / 65536),
+    return running_total(dealt.unionByName(missed), "source_no", F.floor(F.col("slot") / SLOT_RANGE),
                          [F.col("slot")], F.lit(1), "rank")
 
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline import session
-from ledgerline.functions.timestamps import parse_instant
+from ledgerline.functions.timestamps import month_range, next_month, parse_instant
 from ledgerline.operators import dedup, intervals, normalize, pricing, quality
 from ledgerline.operators import records as records_ops
 from ledgerline.operators.keys import with_surrogate_key
@@ -403,6 +404,32 @@ def interval_delete(spark: SparkSession, folder: str, start: str = "2023-03-10T0
     return wh.transactions()
 
 
+def interval_reload(spark: SparkSession, folder: str, run_time: str = "2023-03-15T00:00:00Z") -> DataFrame:
+    """Reloads both rails from a run time to the end of its month, over what
+    had landed when the month closed; earlier rows keep their ids."""
+    wh = _warehouse(spark, "interval-reload")
+    start, month = parse_instant(run_time), run_time[:7]
+    following = next_month(month_range(month, month)[0])
+    rails = _rails(Feeds(spark, folder))
+    wh.load_months({rail: feed.where(F.col("fetched_at") < F.lit(following)) for rail, feed in rails.items()}, month, month)
+    for rail, feed in rails.items():
+        wh.reload_interval(feed, rail, start, following - dt.timedelta(microseconds=1))
+    return wh.transactions().where(F.col("month") == F.lit(f"{month}-01").cast("date"))
+
+
+def drop_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the report views and drops them; one row per table and view
+    with whether it still exists and its rows."""
+    wh = _warehouse(spark, "drop-views")
+    feeds = Feeds(spark, folder)
+    wh.refresh_companies(feeds.companies)
+    wh.refresh_rates(feeds.rates)
+    wh.backfill(_rails(feeds))
+    views.publish_views(wh)
+    views.drop_views(spark)
+    return views.remaining(wh)
+
+
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "views")
     feeds = Feeds(spark, folder)

@@ -284,13 +284,12 @@ class Warehouse:
         """Per rail and month, feed rows against stored rows, comparing every
         column but id and fetched_at, with multiplicity."""
         cols = [c for c in schemas.TRANSACTION_COLUMNS if c != "id"]
-        feed = normalized.groupBy(*cols).agg(F.count(F.lit(1)).alias("_feed"))
-        stored = self.transactions().groupBy(*cols).agg(F.count(F.lit(1)).alias("_stored"))
-        both = feed.join(stored, [feed[c].eqNullSafe(stored[c]) for c in cols], "full_outer")
-        keyed = both.select(
-            F.coalesce(feed["rail"], stored["rail"]).alias("rail"),
-            F.coalesce(feed["month"], stored["month"]).alias("month"),
-            F.coalesce("_feed", F.lit(0)).alias("_feed"), F.coalesce("_stored", F.lit(0)).alias("_stored"))
+        # One aggregation over both tables, each row counted on its own side.
+        def side(df: DataFrame, feed: int) -> DataFrame:
+            return df.select(*cols, F.lit(feed).alias("_feed"), F.lit(1 - feed).alias("_stored"))
+
+        keyed = (side(normalized, 1).unionByName(side(self.transactions(), 0)).groupBy(*cols)
+                 .agg(F.sum("_feed").alias("_feed"), F.sum("_stored").alias("_stored")))
         return (keyed.groupBy("rail", "month")
                 .agg(F.sum("_feed").cast("bigint").alias("feed_rows"),
                      F.sum("_stored").cast("bigint").alias("stored_rows"),

@@ -35,6 +35,23 @@ def drop_views(spark: SparkSession) -> None:
         spark.catalog.dropTempView(name)
 
 
+def remaining(warehouse: Warehouse) -> DataFrame:
+    """object_name, kind, present, row_count for the stored tables and the views;
+    no count for what is gone."""
+    spark, found = warehouse.spark, None
+    tables = {"company": warehouse.company, "rate": warehouse.rate, "transaction": warehouse.transactions}
+    for name in [*tables, *VIEW_ORDER]:
+        kind = "table" if name in tables else "view"
+        present = warehouse.table_exists(name) if name in tables else spark.catalog.tableExists(name)
+        source = (tables[name]() if name in tables else spark.table(name)) if present else None
+        count = source.agg(F.count(F.lit(1)).alias("row_count")) if present else \
+            spark.range(1).select(F.lit(None).cast("bigint").alias("row_count"))
+        row = count.select(F.lit(name).alias("object_name"), F.lit(kind).alias("kind"),
+                           F.lit(present).alias("present"), "row_count")
+        found = row if found is None else found.unionByName(row)
+    return found
+
+
 def view_row_counts(spark: SparkSession) -> DataFrame:
     """One row per published view with its row count."""
     counts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))

@@ -200,3 +200,19 @@ def test_both_rails_load_one_month_at_once(spark, sf0001):
     for rail, feed in (("sepa", feeds.sepa), ("swift", feeds.swift)):
         expected = normalize.normalize_rail(feed, rail).where(F.col("month") == march)
         assert rows(wh.partition(rail, "2023-03")) == rows(expected)
+
+
+def test_interval_reload_adds_late_rows_after_the_run_time(spark, sf0001):
+    feeds = Feeds(spark, sf0001)
+    stored = jobs.interval_reload(spark, sf0001)
+    march, run = dt.date(2023, 3, 1), F.lit("2023-03-15T00:00:00Z").cast("timestamp")
+    usable = normalize.normalized_transactions(feeds.sepa, feeds.swift).where(F.col("month") == march)
+    closed = F.lit("2023-04-01T00:00:00Z").cast("timestamp")
+    assert rows(stored) == rows(usable.where((F.col("timestamp") >= run) | (F.col("fetched_at") < closed)))
+    assert stored.select("id").distinct().count() == stored.count()
+
+
+def test_dropped_views_leave_the_tables(spark, sf0001):
+    got = {r["object_name"]: r for r in jobs.drop_views(spark, sf0001).collect()}
+    assert {n for n, r in got.items() if r["present"]} == {"company", "rate", "transaction"}
+    assert all((r["row_count"] or 0) > 0 for r in got.values() if r["present"])

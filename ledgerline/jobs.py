@@ -17,7 +17,7 @@ from ledgerline.functions.timestamps import month_range, next_month, parse_insta
 from ledgerline.operators import dedup, intervals, normalize, pricing, quality
 from ledgerline.operators import records as records_ops
 from ledgerline.operators.keys import with_surrogate_key
-from ledgerline.plans import accounts, balances, companies, countries, monitoring
+from ledgerline.plans import accounts, balances, companies, countries, monitoring, rates
 from ledgerline.sources.feeds import Feeds
 from ledgerline.streaming import jobs as streams
 from ledgerline.warehouse import pipeline, views
@@ -332,11 +332,30 @@ def validate_records(spark: SparkSession, folder: str) -> DataFrame:
     return records_ops.validate_records(records)
 
 
-def json_inferred_scan(spark: SparkSession, folder: str, feed: str = "transactions/swift") -> DataFrame:
+def json_inferred_scan(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
     records, _ = records_ops.split_pages(Feeds(spark, folder).pages)
     return records_ops.inferred_records(records, feed)
 
 
+# Dated rate snapshots
+
+def _snapshot_pair(i: Inputs, old: str | None, new: str | None) -> DataFrame:
+    return rates.snapshot_pair(i.feeds.rate_snapshots, old and parse_instant(old), new and parse_instant(new))
+
+
+def rate_snapshot_changes(spark: SparkSession, folder: str, old: str | None = None,
+                          new: str | None = None) -> DataFrame:
+    """Currencies whose rates differ between two snapshots, by default the latest two."""
+    return rates.snapshot_changes(_snapshot_pair(Inputs(spark, folder), old, new))
+
+
+def balance_revaluation(spark: SparkSession, folder: str, old: str | None = None,
+                        new: str | None = None) -> DataFrame:
+    """Client accounts whose balance moves when one snapshot replaces another."""
+    i = Inputs(spark, folder)
+    return rates.balance_revaluation(i.normalized, _snapshot_pair(i, old, new), i.companies)
+
+
 # Stored tables. Each run works in a fresh warehouse folder below the
 # session's checkpoint folder, so reruns are independent and repeatable.
 
@@ -417,27 +436,48 @@ def interval_reload(spark: SparkSession, folder: str, run_time: str = "2023-03-1
     return wh.transactions().where(F.col("month") == F.lit(f"{month}-01").cast("date"))
 
 
-def drop_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Publishes the report views and drops them; one row per table and view
-    with whether it still exists and its rows."""
-    wh = _warehouse(spark, "drop-views")
+def _loaded(spark: SparkSession, folder: str, name: str, last: str = "2024-12") -> tuple[Warehouse, Feeds]:
+    """A warehouse with both snapshots and all payments up to the month ``last``."""
+    wh = _warehouse(spark, name)
     feeds = Feeds(spark, folder)
     wh.refresh_companies(feeds.companies)
     wh.refresh_rates(feeds.rates)
-    wh.backfill(_rails(feeds))
+    wh.backfill(_rails(feeds), last=last)
+    return wh, feeds
+
+
+def load_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """What the refreshes and the backfill found wrong, per feed and record, so
+    that broken records can be followed up."""
+    return _loaded(spark, folder, "findings")[0].findings()
+
+
+def drop_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the report views and drops them; one row per table and view
+    with whether it still exists and its rows."""
+    wh, _ = _loaded(spark, folder, "drop-views")
     views.publish_views(wh)
     views.drop_views(spark)
     return views.remaining(wh)
 
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _warehouse(spark, "views")
-    feeds = Feeds(spark, folder)
-    wh.refresh_companies(feeds.companies)
-    wh.refresh_rates(feeds.rates)
-    wh.backfill(_rails(feeds))
+    """Publishes the report views over freshly loaded tables; rows per view."""
+    views.publish_views(_loaded(spark, folder, "views")[0])
+    return views.view_totals(spark).drop("eur_total")
+
+
+def views_follow_loads(spark: SparkSession, folder: str, last: str = "2024-12", again: str = "2023-03") -> DataFrame:
+    """Publishes the report views once, then loads the month ``last`` and reloads
+    the month ``again`` beneath them; each view's rows and EUR total at each stage."""
+    before = (parse_instant(f"{last}-01T00:00:00Z") - dt.timedelta(days=1)).strftime("%Y-%m")
+    wh, feeds = _loaded(spark, folder, "lasting-views", before)
     views.publish_views(wh)
-    return views.view_row_counts(spark)
+    views.log_totals(wh, "published")
+    for stage, month in (("loaded", last), ("reloaded", again)):
+        wh.load_months(_rails(feeds), month, month)
+        views.log_totals(wh, stage)
+    return spark.read.parquet(wh.path("view_log"))
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,8 +496,8 @@ def balance_snapshot_merge(spark: SparkSession, folder: str, first: str = "2021-
 
 
 # Streams. The landed feed tables are read as landing folders; each job runs
-# until the available input is drained, then runs again from its checkpoint
-# (a restart, which must neither lose nor repeat rows).
+# until the available input is drained; a later run with the same paths goes on
+# from its checkpoint.
 
 def _table_pattern(folder: str, name: str) -> str:
     """A file pattern matching one landed table, whether a file or a folder of
@@ -476,43 +516,37 @@ def _stream_paths(spark: SparkSession, name: str) -> streams.StreamPaths:
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     paths = _stream_paths(spark, "ingest")
-    for _ in range(2):
-        streams.ingest(spark, _landing(folder), paths)
+    streams.ingest(spark, _landing(folder), paths)
     return streams.raw_table(spark, paths)
 
 
 def streaming_account_balance(spark: SparkSession, folder: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-balance")
-    rates = Inputs(spark, folder).rates
-    for _ in range(2):
-        streams.account_balances(spark, _landing(folder), rates, paths)
+    prices = Inputs(spark, folder).rates
+    streams.account_balances(spark, _landing(folder), prices, paths)
     return streams.balance_table(spark, paths)
 
 
 def streaming_country_interactions(spark: SparkSession, folder: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-countries")
-    rates = Inputs(spark, folder).rates
-    for _ in range(2):
-        streams.country_interactions(spark, _landing(folder), rates, paths)
+    prices = Inputs(spark, folder).rates
+    streams.country_interactions(spark, _landing(folder), prices, paths)
     return spark.read.parquet(paths.output("pairs")).select("account", "interaction_country")
 
 
 def streaming_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-volume")
-    for _ in range(2):
-        streams.monthly_volume(spark, _landing(folder), paths)
+    streams.monthly_volume(spark, _landing(folder), paths)
     return streams.volume_table(spark, paths)
 
 
 def streaming_dedup_payments(spark: SparkSession, folder: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-dedup")
-    for _ in range(2):
-        streams.dedup_payments(spark, _landing(folder), paths)
+    streams.dedup_payments(spark, _landing(folder), paths)
     return spark.read.parquet(paths.output("payments")).select(*streams.NORMALIZED_COLUMNS)
 
 
 def streaming_page_records(spark: SparkSession, folder: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-pages")
-    for _ in range(2):
-        streams.page_records(spark, _table_pattern(folder, "feed_pages"), paths)
+    streams.page_records(spark, _table_pattern(folder, "feed_pages"), paths)
     return streams.read_batches(spark, paths.output("records"), streams.RECORD_SCHEMA).drop("batch")

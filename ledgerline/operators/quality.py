@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.normalize import rail_rows
+from ledgerline.operators.records import validate_table
 
 
 def _reasons(*checks: tuple[str, F.Column]) -> F.Column:
@@ -67,6 +68,35 @@ def key_violations(accounts: DataFrame, rates: DataFrame) -> DataFrame:
     return company_key_violations(accounts).unionByName(rate_key_violations(rates))
 
 
+def _counted(rows: DataFrame, key: str, errors: str) -> DataFrame:
+    """record_key, finding, rows from rows with an array of error codes."""
+    return (rows.select(F.col(key).cast("string").alias("record_key"), F.explode(errors).alias("finding"))
+            .groupBy("record_key", "finding").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def _violations(found: DataFrame) -> DataFrame:
+    return found.select(F.col("key_value").alias("record_key"), F.lit("key:violation").alias("finding"), "rows")
+
+
+def company_findings(feed: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Missing fields of company records and contested accounts, with their rows."""
+    return _counted(validate_table(feed, "companies"), "id", "errors").unionByName(
+        _violations(company_key_violations(accounts)))
+
+
+def rate_findings(feed: DataFrame) -> DataFrame:
+    """Missing values of rates and contested currencies, with their rows."""
+    return _counted(validate_table(feed, "exchange-rates"), "currency", "errors").unionByName(
+        _violations(rate_key_violations(feed)))
+
+
+def payment_findings(feed: DataFrame, rail: str) -> DataFrame:
+    """Payment rows without a party, an amount or a usable timestamp, counted per id."""
+    reasons = _reasons(*[(f"{name}:null", F.col(name).isNull()) for name in ("amount", "payer", "receiver")],
+                       ("timestamp:unusable", F.col("timestamp").isNull()))
+    return _counted(rail_rows(feed, rail).withColumn("errors", reasons), "trade_id", "errors")
+
+
 def rate_consistency(rates: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Rates whose USD and EUR values disagree with the snapshot's EUR-to-USD
     rate by more than ``tolerance``; nothing when EUR has no rate."""

@@ -10,6 +10,8 @@ is built-in and vectorised; no record passes through Python.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -162,19 +164,19 @@ def validate_table(feed: DataFrame, feed_name: str) -> DataFrame:
     return feed.withColumn("errors", errors).where(F.size("errors") > 0)
 
 
-def inferred_records(records: DataFrame, feed: str) -> DataFrame:
-    """Records of one feed as columns of a schema inferred from the records.
+def inferred_records(records: DataFrame, feed: str | None = None) -> DataFrame:
+    """Records of one feed, or of all, as columns of a schema inferred from them.
 
     The schema is the merge of every record's Variant schema, computed by a
-    distributed aggregate (one string per feed reaches the driver); the
-    records are then cast to it. Elements that are not objects have no say in
-    the schema and give rows without values."""
-    mine = records.where(F.col("feed") == feed)
+    distributed aggregate (one string reaches the driver); the records are then
+    cast to it. A field whose records disagree on the type becomes text. Elements
+    that are not objects have no say in the schema and give rows without values."""
+    mine = records.where(F.col("feed") == feed) if feed else records
+    place = ["page_id", "feed", F.col("pos").cast("int").alias("pos")]
     objects = mine.where(F.schema_of_variant("value").startswith("OBJECT"))
     ddl = objects.agg(F.schema_of_variant_agg("value").alias("s")).first()["s"]
     if ddl is None or not ddl.startswith("OBJECT<"):
-        return mine.select("page_id", F.col("pos").cast("int").alias("pos"), F.to_json("value").alias("record"))
-    struct = "STRUCT<" + ddl[len("OBJECT<"):]
-    return (mine.select("page_id", F.col("pos").cast("int").alias("pos"),
-                        F.try_variant_get("value", "$", struct).alias("r"))
-            .select("page_id", "pos", "r.*"))
+        return mine.select(*place, F.to_json("value").alias("record"))
+    struct = re.sub(r": VARIANT\b", ": STRING", ddl.replace("OBJECT<", "STRUCT<"))
+    return (mine.select(*place, F.try_variant_get("value", "$", struct).alias("r"))
+            .select("page_id", "feed", "pos", "r.*"))

@@ -38,6 +38,8 @@ def payment_feed_schema(payer: str, receiver: str) -> T.StructType:
 SEPA_FEED = payment_feed_schema("payer", "receiver")
 SWIFT_FEED = payment_feed_schema("sender", "beneficiary")
 
+RATE_SNAPSHOTS = T.StructType([*RATE_FEED.fields, T.StructField("fetched_at", T.TimestampType())])
+
 FEED_PAGES = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("feed", T.StringType()),
@@ -79,3 +81,11 @@ TRANSACTION_TABLE = T.StructType([
 ])
 TRANSACTION_COLUMNS = ["id", "rail", "trade_id", "payer", "receiver", "amount", "currency",
                        "timestamp", "month"]
+
+# What refreshes and loads find wrong, partitioned by feed.
+FINDINGS_TABLE = T.StructType([
+    T.StructField("feed", T.StringType()),
+    T.StructField("record_key", T.StringType()),
+    T.StructField("finding", T.StringType()),
+    T.StructField("rows", T.LongType()),
+])

@@ -1,7 +1,7 @@
 """Landed feed tables.
 
 A folder holds one Parquet table per feed: ``company_feed``, ``rate_feed``,
-``sepa_feed``, ``swift_feed`` and ``feed_pages``. They are read with their
+``sepa_feed``, ``swift_feed`` and ``feed_pages``, and dated rates in ``rate_snapshots``. They are read with their
 declared schemas so a job never depends on inference, and lazily, so Catalyst
 prunes columns and pushes filters into each scan.
 """
@@ -17,6 +17,7 @@ from ledgerline import schemas
 FEED_SCHEMAS = {
     "company_feed": schemas.COMPANY_FEED,
     "rate_feed": schemas.RATE_FEED,
+    "rate_snapshots": schemas.RATE_SNAPSHOTS,
     "sepa_feed": schemas.SEPA_FEED,
     "swift_feed": schemas.SWIFT_FEED,
     "feed_pages": schemas.FEED_PAGES,
@@ -47,6 +48,10 @@ class Feeds:
     def rates(self) -> DataFrame:
         return read_feed(self.spark, self.folder, "rate_feed")
 
+    @property
+    def rate_snapshots(self) -> DataFrame:
+        return read_feed(self.spark, self.folder, "rate_snapshots")
+
     @property
     def sepa(self) -> DataFrame:
         return read_feed(self.spark, self.folder, "sepa_feed")

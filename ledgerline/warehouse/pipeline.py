@@ -24,9 +24,7 @@ def load_report(wh: Warehouse, feeds: Feeds, month: str) -> DataFrame:
                .unionByName(_count(wh.rate(), "exchange-rates", "rows_written"))
                .unionByName(_count(wh.partition("sepa", month), "sepa", "rows_written"))
                .unionByName(_count(wh.partition("swift", month), "swift", "rows_written")))
-    spark = wh.spark
-    zero = spark.createDataFrame([("companies", 0), ("exchange-rates", 0)], "feed string, rows_quarantined bigint")
-    quarantined = (zero.unionByName(_count(wh.quarantined(feeds.sepa, "sepa"), "sepa", "rows_quarantined"))
-                   .unionByName(_count(wh.quarantined(feeds.swift, "swift"), "swift", "rows_quarantined")))
-    return (read.join(written, "feed").join(quarantined, "feed")
-            .select("feed", "rows_read", "rows_written", "rows_quarantined"))
+    lost = wh.findings().where(F.col("finding") == "timestamp:unusable").groupBy("feed").agg(
+        F.sum("rows").alias("_lost"))
+    return (read.join(written, "feed").join(lost, "feed", "left")
+            .select("feed", "rows_read", "rows_written", F.coalesce("_lost", F.lit(0)).alias("rows_quarantined")))

@@ -5,6 +5,7 @@ Layout below ``root``::
     company/                    snapshot, replaced whole
     rate/                       snapshot, replaced whole
     transaction/rail=R/month=M  payments, one partition per rail and month
+    findings/feed=F             what the latest refresh or load found wrong in a feed
     staging/...                 rows staged before a partition is rewritten
 
 Every write goes through Spark's committer, so a failed task or a lost
@@ -31,9 +32,8 @@ from ledgerline import schemas
 from ledgerline.functions.timestamps import month_range, month_start_instant, next_month
 from ledgerline.operators.intervals import interval_scan
 from ledgerline.operators.keys import with_surrogate_key
-from ledgerline.operators.normalize import company_accounts, company_table, rail_rows, rate_table
-from ledgerline.operators.quality import company_key_violations, rate_key_violations
-from ledgerline.operators.records import validate_table
+from ledgerline.operators.normalize import company_accounts, company_table, rate_table
+from ledgerline.operators.quality import company_findings, payment_findings, rate_findings
 
 ONE_MICRO = dt.timedelta(microseconds=1)
 
@@ -54,13 +54,10 @@ def write_table(df: DataFrame, path: str, if_exists: str = "replace",
 
 @dataclass
 class RefreshReport:
-    """What a snapshot refresh did. ``violations`` and ``invalid`` are lazy
-    DataFrames of the key violations and contract failures it found."""
+    """What a snapshot refresh did; its findings are in the findings table."""
 
     table: str
     written: bool
-    violations: DataFrame
-    invalid: DataFrame
 
 
 @dataclass
@@ -152,27 +149,42 @@ class Warehouse:
 
     def refresh_companies(self, feed: DataFrame) -> RefreshReport:
         """Replace the company table from the company feed, one row per
-        account; contested accounts are left out and reported. An empty feed
-        leaves the previous table."""
-        accounts = company_accounts(feed)
-        report = RefreshReport("company", False, company_key_violations(accounts),
-                               validate_table(feed, "companies"))
+        account; contested accounts are left out and stored as findings, as are
+        records with missing fields. An empty feed leaves the previous table."""
         if feed.isEmpty():
-            return report
+            return RefreshReport("company", False)
+        accounts = company_accounts(feed)
+        self.store_findings("companies", company_findings(feed, accounts))
         write_table(company_table(accounts), self.path("company"), "replace")
-        report.written = True
-        return report
+        return RefreshReport("company", True)
 
     def refresh_rates(self, feed: DataFrame) -> RefreshReport:
         """Replace the rate table, one row per currency; conflicting or null
-        currencies are left out and reported. An empty feed leaves it."""
-        report = RefreshReport("rate", False, rate_key_violations(feed),
-                               validate_table(feed, "exchange-rates"))
+        currencies are left out and stored as findings, as are rates with
+        missing values. An empty feed leaves the previous table."""
         if feed.isEmpty():
-            return report
+            return RefreshReport("rate", False)
+        self.store_findings("exchange-rates", rate_findings(feed))
         write_table(rate_table(feed), self.path("rate"), "replace")
-        report.written = True
-        return report
+        return RefreshReport("rate", True)
+
+    # Findings
+
+    def store_findings(self, feed_name: str, findings: DataFrame) -> None:
+        """Replace the stored findings of one feed."""
+        write_table(findings, f"{self.path('findings')}/feed={feed_name}", "replace")
+
+    def check_payments(self, feeds: dict[str, DataFrame]) -> None:
+        """Store what is wrong in the payment feeds of the given rails: rows that
+        no load can store, and missing parties or amounts. All rows are checked,
+        since one without a usable timestamp belongs to no month."""
+        for rail, feed in feeds.items():
+            self.store_findings(rail, payment_findings(feed, rail))
+
+    def findings(self) -> DataFrame:
+        """feed, record_key, finding, rows: what the latest refreshes and loads found."""
+        return (self.spark.read.schema(schemas.FINDINGS_TABLE).parquet(self.path("findings"))
+                .select(*schemas.FINDINGS_TABLE.names))
 
     # Payments
 
@@ -200,8 +212,12 @@ class Warehouse:
         return LoadReport(sorted(written), int(metrics["rows"]))
 
     def load_months(self, feeds: dict[str, DataFrame], first: str, last: str) -> LoadReport:
-        """Load every month from ``first`` to ``last`` of the given rails in one
-        job, replacing exactly the (rail, month) partitions of the range."""
+        """Check the feeds of the given rails and load every month from ``first``
+        to ``last``, replacing exactly the (rail, month) partitions of the range."""
+        self.check_payments(feeds)
+        return self._load_months(feeds, first, last)
+
+    def _load_months(self, feeds: dict[str, DataFrame], first: str, last: str) -> LoadReport:
         months = month_range(first, last)
         start, end = months[0], next_month(months[-1]) - ONE_MICRO
         rows = None
@@ -225,6 +241,7 @@ class Warehouse:
         and ends with the same table."""
         skip = skip or set()
         todo = [m for m in month_range(first, last) if m.strftime("%Y-%m") not in skip]
+        self.check_payments(feeds)
         reports = []
         for i in range(0, len(todo), months_per_job):
             chunk = todo[i:i + months_per_job]
@@ -238,13 +255,14 @@ class Warehouse:
                     run = [m]
             runs.append(run)
             for r in runs:
-                reports.append(self.load_months(feeds, r[0].strftime("%Y-%m"), r[-1].strftime("%Y-%m")))
+                reports.append(self._load_months(feeds, r[0].strftime("%Y-%m"), r[-1].strftime("%Y-%m")))
         return reports
 
     def reload_interval(self, feed: DataFrame, rail: str, start: dt.datetime, end: dt.datetime) -> LoadReport:
         """Replace one rail's stored rows with a time in [start, end] by the
         feed's rows of that range, keeping the rest of the touched months
         (with their ids). Used to reload from a run time to the month's end."""
+        self.check_payments({rail: feed})
         dates = set(m.date() for m in month_range(start.strftime("%Y-%m"), end.strftime("%Y-%m")))
         inside = F.coalesce(F.col("timestamp").between(F.lit(start), F.lit(end)), F.lit(False))
         kept = (self.transactions().where((F.col("rail") == rail) & F.col("month").isin(sorted(dates)))
@@ -295,7 +313,3 @@ class Warehouse:
                      F.sum("_stored").cast("bigint").alias("stored_rows"),
                      F.sum(F.greatest(F.col("_feed") - F.col("_stored"), F.lit(0))).cast("bigint").alias("missing"),
                      F.sum(F.greatest(F.col("_stored") - F.col("_feed"), F.lit(0))).cast("bigint").alias("extra")))
-
-    def quarantined(self, feed: DataFrame, rail: str) -> DataFrame:
-        """Feed rows of a rail that no load can store: no usable timestamp."""
-        return rail_rows(feed, rail).where(F.col("timestamp").isNull())

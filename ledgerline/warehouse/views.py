@@ -1,8 +1,11 @@
 """Published views over the stored tables.
 
 ``transaction_enriched`` is created first and the two reports read it, so
-they are created after it and dropped before it. Views are session views
-over the stored Parquet folders; republishing replaces them.
+they are created after it and dropped before it. The views are catalog views:
+other sessions see them, and with a persistent catalog (such as a Hive
+metastore) later applications do too. They name the folders of the tables, not
+their files, so each query sees what is stored at that moment and no load needs
+to publish again.
 """
 
 from __future__ import annotations
@@ -10,29 +13,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans.balances import balance_from_enriched
-from ledgerline.plans.countries import countries_from_enriched
-from ledgerline.operators.pricing import transaction_enriched
-from ledgerline.warehouse.store import Warehouse
+from ledgerline.warehouse.store import Warehouse, write_table
 
-VIEW_ORDER = ["transaction_enriched", "account_balance", "interacted_countries"]
+# Each view's statement over the tables' folders and the views before it. The
+# rate table is small: adaptive execution broadcasts it once it has measured it.
+VIEWS = {
+    "transaction_enriched": """
+        SELECT t.rail, t.trade_id, t.payer, t.receiver, t.amount, t.currency, t.timestamp, t.month,
+               t.amount * r.eur_rate AS eur_amount,
+               substring(t.payer, 1, 2) AS country_payer, substring(t.receiver, 1, 2) AS country_receiver
+        FROM {transaction} t JOIN {rate} r ON t.currency = r.currency""",
+    "account_balance": """
+        WITH legs AS (
+            SELECT DISTINCT leg.account, leg.signed
+            FROM (SELECT explode(array(struct(payer AS account, -eur_amount AS signed),
+                                       struct(receiver AS account, eur_amount AS signed))) AS leg
+                  FROM transaction_enriched WHERE eur_amount IS NOT NULL)
+            WHERE leg.account IS NOT NULL),
+        balances AS (SELECT account, sum(signed) AS sum FROM legs GROUP BY account)
+        SELECT c.name, b.account, b.sum FROM balances b JOIN {company} c ON c.iban = b.account""",
+    "interacted_countries": """
+        SELECT DISTINCT pair.account, pair.interaction_country
+        FROM (SELECT explode(array(struct(payer AS account, country_receiver AS interaction_country),
+                                   struct(receiver AS account, country_payer AS interaction_country))) AS pair
+              FROM transaction_enriched)
+        ORDER BY account NULLS LAST, interaction_country NULLS LAST""",
+}
+# The column whose sum tells whether a view's amounts are right.
+TOTALS = {"transaction_enriched": "eur_amount", "account_balance": "sum"}
 
 
 def publish_views(warehouse: Warehouse) -> list[str]:
-    """Create or replace the three views in dependency order."""
-    spark = warehouse.spark
-    stored = warehouse.transactions().drop("id")
-    transaction_enriched(stored, warehouse.rate()).createOrReplaceTempView("transaction_enriched")
-    enriched = spark.table("transaction_enriched")
-    balance_from_enriched(enriched, warehouse.company()).createOrReplaceTempView("account_balance")
-    countries_from_enriched(enriched).createOrReplaceTempView("interacted_countries")
-    return list(VIEW_ORDER)
+    """Create or replace the three views in dependency order. The payment table
+    must hold a partition, since its columns are read from the stored files."""
+    folders = {name: "parquet.`{}`".format(warehouse.path(name).replace("`", "``"))
+               for name in ("company", "rate", "transaction")}
+    for name, body in VIEWS.items():
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body.format(**folders)}")
+    return list(VIEWS)
 
 
 def drop_views(spark: SparkSession) -> None:
-    """Drop the views, readers first."""
-    for name in reversed(VIEW_ORDER):
-        spark.catalog.dropTempView(name)
+    """Drop the views, readers first; those already gone are skipped."""
+    for name in reversed(VIEWS):
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
 
 
 def remaining(warehouse: Warehouse) -> DataFrame:
@@ -40,7 +64,7 @@ def remaining(warehouse: Warehouse) -> DataFrame:
     no count for what is gone."""
     spark, found = warehouse.spark, None
     tables = {"company": warehouse.company, "rate": warehouse.rate, "transaction": warehouse.transactions}
-    for name in [*tables, *VIEW_ORDER]:
+    for name in [*tables, *VIEWS]:
         kind = "table" if name in tables else "view"
         present = warehouse.table_exists(name) if name in tables else spark.catalog.tableExists(name)
         source = (tables[name]() if name in tables else spark.table(name)) if present else None
@@ -52,11 +76,19 @@ def remaining(warehouse: Warehouse) -> DataFrame:
     return found
 
 
-def view_row_counts(spark: SparkSession) -> DataFrame:
-    """One row per published view with its row count."""
-    counts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("view_name"), "row_count") for name in VIEW_ORDER]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
+def view_totals(spark: SparkSession) -> DataFrame:
+    """view_name, row_count and eur_total (null for the view without amounts)."""
+    out = None
+    for name in VIEWS:
+        total = F.sum(TOTALS[name]) if name in TOTALS else F.lit(None)
+        row = (spark.table(name).agg(F.count(F.lit(1)).alias("row_count"),
+                                     total.cast("decimal(38,12)").alias("eur_total"))
+               .select(F.lit(name).alias("view_name"), "row_count", "eur_total"))
+        out = row if out is None else out.unionByName(row)
     return out
+
+
+def log_totals(warehouse: Warehouse, stage: str) -> None:
+    """Add the views' totals of this moment to the stored log."""
+    write_table(view_totals(warehouse.spark).select(F.lit(stage).alias("stage"), "*"),
+                warehouse.path("view_log"), "append")

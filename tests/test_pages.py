@@ -195,6 +195,14 @@ def test_inferred_scan_has_record_columns(spark, data_root):
     assert df.count() == sum(1 for k in brute_records(f"{data_root}/sf0.01") if k[1] == "transactions/sepa")
 
 
+def test_inferred_scan_covers_every_feed(spark, data_root):
+    df = jobs.json_inferred_scan(spark, f"{data_root}/sf0.01")
+    assert {"feed", "eur_rate", "payer", "beneficiary"} <= set(df.columns)
+    assert dict(df.dtypes)["id"] == "string"
+    assert df.where("id IS NOT NULL OR currency IS NOT NULL").count() > 0
+    assert df.count() == len(brute_records(f"{data_root}/sf0.01"))
+
+
 def python_account_list(text):
     """An independent reading of account-list text."""
     if text is None:

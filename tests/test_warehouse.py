@@ -216,3 +216,34 @@ def test_dropped_views_leave_the_tables(spark, sf0001):
     got = {r["object_name"]: r for r in jobs.drop_views(spark, sf0001).collect()}
     assert {n for n, r in got.items() if r["present"]} == {"company", "rate", "transaction"}
     assert all((r["row_count"] or 0) > 0 for r in got.values() if r["present"])
+
+
+def test_views_follow_later_loads(spark, sf0001):
+    got = {(r["stage"], r["view_name"]): (r["row_count"], r["eur_total"])
+           for r in jobs.views_follow_loads(spark, sf0001).collect()}
+    other = spark.newSession()
+    for name in views.VIEWS:
+        query = getattr(jobs, name)(spark, sf0001)
+        total = query.agg(F.sum(views.TOTALS[name])).first()[0] if name in views.TOTALS else None
+        assert got["loaded", name] == got["reloaded", name] == (query.count(), total)
+        assert other.table(name).count() == query.count()
+    assert got["published", "transaction_enriched"][0] < got["loaded", "transaction_enriched"][0]
+
+
+def test_findings_are_stored_once(spark):
+    folder = write_feeds(
+        spark, companies=[(1, "A", None, "['X1']"), (1, "A", None, "['X1']"), (2, "B", "b", "['X1','X2']")],
+        rates=[("EUR", d(1), d(1)), ("USD", None, d(1)), ("USD", d(1), d(1))],
+        sepa=[("p", None, "X2", None, "EUR", "2023-03-01T00:00:00Z", landed("2023-03-01T00:00:00Z"))] * 2,
+        swift=[("q", "X1", "X2", d(1), "EUR", "soon", landed("2023-03-01T00:00:00Z"))])
+    expected = Counter([
+        ("companies", "1", "address:null", 2), ("companies", "X1", "key:violation", 2),
+        ("exchange-rates", "USD", "usd_rate:null", 1), ("exchange-rates", "USD", "key:violation", 2),
+        ("sepa", "p", "payer:null", 2), ("sepa", "p", "amount:null", 2), ("swift", "q", "timestamp:unusable", 1)])
+    wh, feeds = fresh(spark), Feeds(spark, folder)
+    for _ in range(2):
+        wh.refresh_companies(feeds.companies)
+        wh.refresh_rates(feeds.rates)
+        wh.backfill({"sepa": feeds.sepa, "swift": feeds.swift}, "2023-03", "2023-04")
+        assert rows(wh.findings(), ["feed", "record_key", "finding", "rows"]) == expected
+    assert wh.transactions().count() == 2

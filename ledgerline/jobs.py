@@ -491,7 +491,11 @@ def balance_snapshot_merge(spark: SparkSession, folder: str, first: str = "2021-
                            last: str = "2024-12") -> DataFrame:
     i = Inputs(spark, folder)
     snap = BalanceSnapshot(spark, session.fresh_folder(spark, "balance-snapshot"))
-    snap.merge_months(pricing.transaction_enriched(i.normalized, i.rates), first, last)
+    months = month_range(first, last)
+    sepa, swift = [intervals.prune_feed(feed, months[0], next_month(months[-1]))
+                   for feed in (i.feeds.sepa, i.feeds.swift)]
+    payments = normalize.normalized_transactions(sepa, swift)
+    snap.merge_months(pricing.transaction_enriched(payments, i.rates), first, last)
     return snap.table()
 
 

@@ -7,8 +7,8 @@
 * ``url``: the API's base URL (HTTP transport), or ``transport``: a
   ``module:Class`` taking ``transport_arg``, for other transports;
 * for payment feeds: ``start`` and ``end`` (ISO instants, both included),
-  ``slices`` (input partitions, default 8), ``limit`` (page size, default
-  5000) and ``max_limit`` (largest page size to grow to, default 100000);
+  ``slices`` (input partitions, default 8) and ``limit`` (page size, default
+  5000);
 * ``pushdown``: ``true`` to narrow the paged range with filters on
   ``timestamp`` (needs ``spark.sql.python.filterPushdown.enabled``).
 
@@ -18,9 +18,10 @@ through its range with a timestamp cursor. Whether the API's
 starts one microsecond before the cursor and rows before the cursor are
 dropped. The last timestamp of a full page may continue on the next page, so
 that group is never emitted from a full page: the next page starts at it.
-When a whole page is one timestamp, the page size is doubled. Each row is
-therefore read exactly once, whatever the slices, page size or cursor
-semantics. Rows come out in the landed-feed shape with ``fetched_at`` set to
+When a whole page is one timestamp, the page size is doubled until the group
+fits. Each row is therefore read exactly once, whatever the slices, page size
+or cursor semantics. A row without a usable timestamp goes with the row before
+it, so that later steps can report it. Rows come out in the landed-feed shape with ``fetched_at`` set to
 the time of the request, ready for ``operators.normalize``.
 """
 
@@ -116,23 +117,26 @@ def cursor_text(instant: dt.datetime) -> str:
 
 
 def page_range(fetch: Callable[[dt.datetime, int], list], lo: dt.datetime, hi: dt.datetime,
-               limit: int, max_limit: int) -> Iterator[dict]:
-    """Records with a usable timestamp in [lo, hi), each exactly once.
+               limit: int) -> Iterator[dict]:
+    """Records with a time in [lo, hi), each exactly once.
 
     ``fetch(after, limit)`` returns up to ``limit`` records after ``after``
-    in ascending time (inclusive or exclusive of ``after``)."""
+    in ascending time (inclusive or exclusive of ``after``). A record without
+    a usable timestamp has the time of the one before it; at the head of an
+    answer it belongs to an earlier range."""
     cursor = lo
     while cursor < hi:
         page = fetch(cursor - ONE_MICRO, limit)
-        timed = [(parse_instant(r.get("timestamp") if isinstance(r, dict) else None), r) for r in page]
+        timed, at = [], None
+        for r in page:
+            at = parse_instant(r.get("timestamp") if isinstance(r, dict) else None) or at
+            timed.append((at, r))
         if len(page) < limit:
             yield from (r for t, r in timed if t is not None and cursor <= t < hi)
             return
         last = max((t for t, _ in timed if t is not None), default=None)
         if last is None or last <= cursor:
-            if limit >= max_limit:
-                raise FeedError(f"more than {max_limit} rows share the instant {cursor_text(cursor)}")
-            limit = min(limit * 2, max_limit)
+            limit *= 2
             continue
         stop = min(last, hi)
         yield from (r for t, r in timed if t is not None and cursor <= t < stop)
@@ -209,12 +213,13 @@ class FeedReader(DataSourceReader):
         lo, hi = (dt.datetime.fromisoformat(v) for v in partition.value)
 
         def fetch(after: dt.datetime, limit: int) -> list:
+            nonlocal fetched_at
+            fetched_at = dt.datetime.now(dt.timezone.utc)
             return fetch_records(transport, f"/{self.feed}",
                                  {"limit": str(limit), "after-timestamp": cursor_text(after)})
 
         limit = int(self.options.get("limit", 5000))
-        max_limit = int(self.options.get("max_limit", 100_000))
-        for record in page_range(fetch, lo, hi, limit, max_limit):
+        for record in page_range(fetch, lo, hi, limit):
             yield to_row(self.feed, record, fetched_at)
 
 

@@ -113,19 +113,13 @@ class Warehouse:
         start = month_start_instant(month).date()
         return self.transactions().where((F.col("rail") == rail) & (F.col("month") == F.lit(start)))
 
-    def existing_partitions(self) -> set[tuple[str, dt.date]]:
-        """(rail, month) partitions that hold files, from Spark's file listing."""
-        found = set()
-        for path in self.transactions().inputFiles():
-            rail = month = None
-            for part in path.split("/"):
-                if part.startswith("rail="):
-                    rail = part[len("rail="):]
-                elif part.startswith("month="):
-                    month = dt.date.fromisoformat(part[len("month="):])
-            if rail and month:
-                found.add((rail, month))
-        return found
+    def existing_partitions(self, months: list[dt.date] | None = None) -> set[tuple[str, dt.date]]:
+        """(rail, month) partitions that hold rows, of the given months or of all.
+        Only the files' footers are read, on the executors."""
+        found = self.transactions().select("rail", "month")
+        if months is not None:
+            found = found.where(F.col("month").isin(months))
+        return {(p["rail"], p["month"]) for p in found.distinct().collect()}
 
     # Bootstrap
 
@@ -204,7 +198,8 @@ class Warehouse:
         written = {(p["rail"], p["month"]) for p in metrics["parts"]}
         data_schema = T.StructType([f for f in schemas.TRANSACTION_TABLE.fields
                                     if f.name not in ("rail", "month")])
-        existing = self.existing_partitions() if set(targets) - written else set()
+        unwritten = sorted({month for _, month in set(targets) - written})
+        existing = self.existing_partitions(unwritten) if unwritten else set()
         for rail, month in targets:
             if (rail, month) not in written and (rail, month) in existing:
                 (self.spark.createDataFrame([], data_schema).write.mode("overwrite")
@@ -272,8 +267,7 @@ class Warehouse:
         kept.unionByName(fresh).write.mode("errorifexists").partitionBy("rail", "month").parquet(staging)
         staged = (self.spark.read.schema(schemas.TRANSACTION_TABLE).parquet(staging)
                   .select(*schemas.TRANSACTION_COLUMNS))
-        existing = {p for p in self.existing_partitions() if p[0] == rail and p[1] in dates}
-        return self._replace_partitions(staged, sorted(existing | {(rail, d) for d in dates}))
+        return self._replace_partitions(staged, sorted((rail, d) for d in dates))
 
     def interval_delete(self, start: dt.datetime, end: dt.datetime) -> list[tuple[str, dt.date]]:
         """Delete stored payments with a timestamp in [start, end] on every rail.
@@ -292,7 +286,7 @@ class Warehouse:
         self.last_deleted = int(counted.get["deleted"])
         staged = (self.spark.read.schema(schemas.TRANSACTION_TABLE).parquet(staging)
                   .select(*schemas.TRANSACTION_COLUMNS))
-        targets = sorted(p for p in self.existing_partitions() if p[1] in set(dates))
+        targets = sorted(self.existing_partitions(dates))
         self._replace_partitions(staged, targets)
         return targets
 

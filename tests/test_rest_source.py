@@ -101,10 +101,8 @@ def test_tie_group_larger_than_page_grows_the_page():
     def fetch(after, limit):
         return [r for r in rows if rest.parse_instant(r["timestamp"]) > after][:limit]
 
-    got = list(rest.page_range(fetch, at, at + dt.timedelta(days=1), limit=3, max_limit=64))
+    got = list(rest.page_range(fetch, at, at + dt.timedelta(days=1), limit=3))
     assert sorted(r["k"] for r in got) == list(range(10))
-    with pytest.raises(rest.FeedError):
-        list(rest.page_range(fetch, at, at + dt.timedelta(days=1), limit=3, max_limit=6))
 
 
 @settings(max_examples=200, deadline=None)
@@ -115,17 +113,16 @@ def test_paging_reads_each_row_once(offsets, limit, inclusive, cut):
     base = dt.datetime(2023, 3, 1, tzinfo=UTC)
     rows = sorted(({"k": i, "at": base + dt.timedelta(seconds=o)} for i, o in enumerate(offsets)),
                   key=lambda r: r["at"])
-    for r in rows:
-        r["timestamp"] = r["at"].strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    for before, r in zip([None, *rows], rows):
+        # Every other record that follows one of its instant has lost its timestamp.
+        lost = before and before["at"] == r["at"] and r["k"] % 2
+        r["timestamp"] = None if lost else r["at"].strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     lo, hi = base + dt.timedelta(seconds=min(cut)), base + dt.timedelta(seconds=max(cut))
 
     def fetch(after, size):
         return [r for r in rows if (r["at"] >= after if inclusive else r["at"] > after)][:size]
 
-    max_limit = limit * 2 ** 7
-    if max(Counter(r["at"] for r in rows).values(), default=0) > max_limit:
-        return
-    got = [r["k"] for r in rest.page_range(fetch, lo, hi, limit, max_limit)]
+    got = [r["k"] for r in rest.page_range(fetch, lo, hi, limit)]
     assert sorted(got) == sorted(r["k"] for r in rows if lo <= r["at"] < hi)
 
 

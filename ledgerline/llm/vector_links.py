@@ -3,8 +3,12 @@
 Each pass orders the vectors by the signs of random projections, read as one
 binary number, and compares every vector with its neighbours in that order.
 Near vectors agree in most signs, so some pass brings them together; verified
-pairs are united across passes. All links lie inside the components found, and
-there they are counted in full, so a large group needs no list of its pairs.
+pairs are united across passes. Where vectors lie dense, many share their first
+signs and a pass shows each only a part of them. So every pass also measures how
+likely it was to miss a neighbour of each vector. Vectors for which that is not
+yet unlikely enough get further passes or, where that is cheaper, are all
+compared with each other. All links lie inside the components found, and there
+they are counted in full, so a large group needs no list of its pairs.
 """
 
 from __future__ import annotations
@@ -26,11 +30,16 @@ BITS = 62
 WINDOW = 512
 # Members of a component that are compared in one group.
 CHUNK = 1024
+# Most vectors on each side when all are compared with all.
+BLOCK = 4096
 TARGET_RECALL = 0.995
+# Logarithm of the normal distribution function, for values from 0 up.
+_VALUES = np.linspace(0, 6, 1201)
+_LOG_BELOW = np.log([(1 + math.erf(x / math.sqrt(2))) / 2 for x in _VALUES])
 
 
 def passes_needed(rows: int, least: float) -> int:
-    """Passes after which a pair of similarity ``least`` has met with ``TARGET_RECALL``.
+    """Passes after which a pair of similarity ``least`` has met with ``TARGET_RECALL``, if vectors are spread evenly.
 
     A pair meets when it agrees in the first signs, as many as leave about one
     window of vectors.
@@ -64,37 +73,152 @@ def _spanning(near: np.ndarray) -> list[tuple[int, int]]:
     return pairs
 
 
-def _sorted_pass(vectors: DataFrame, passes: int, least: float, seed: int) -> DataFrame:
-    """Verified pairs (a, b) from all passes; of each window only as many as join its groups."""
+def _log_missed(first: np.ndarray, own: np.ndarray, last: np.ndarray, least: float) -> np.ndarray:
+    """For each row of projections, the logarithm of the chance that a neighbour was not among the rows it met.
+
+    It met all from ``first`` to ``last`` in the sorted order, so all that share
+    one sign more than it shares with either. A neighbour of similarity
+    ``least`` shares a sign the more surely, the larger the projection is.
+    """
+    signs = own > 0
+    shared = (np.logical_and.accumulate(signs == (first > 0), axis=1)
+              | np.logical_and.accumulate(signs == (last > 0), axis=1))
+    needed = np.concatenate([np.ones((len(own), 1), dtype=bool), shared[:, :-1]], axis=1)
+    agree = np.interp(np.abs(own) * (least / math.sqrt(1 - least * least)), _VALUES, _LOG_BELOW)
+    met = np.where(shared[:, -1], 0.0, np.exp((agree * needed).sum(axis=1)))
+    return np.log1p(-np.minimum(met, 1 - 1e-9))
+
+
+def _sorted_pass(vectors: DataFrame, turns: range, least: float, seed: int) -> DataFrame:
+    """Verified pairs (a, b) from these passes; of each window only as many as join its groups.
+
+    Rows without b hold ``missed``: what ``_log_missed`` gives for vector a in one pass.
+    """
+
+    def planes(turn: int, width: int) -> np.ndarray:
+        return np.random.default_rng([seed, turn]).standard_normal((width, BITS))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             unit = _unit(batch.column("vector"))
-            for number in range(passes):
-                planes = np.random.default_rng([seed, number]).standard_normal((unit.shape[1], BITS))
-                keys = ((unit @ planes > 0) * (2 ** np.arange(BITS - 1, -1, -1, dtype=np.int64))).sum(axis=1)
-                yield pa.record_batch([pa.array(np.full(len(keys), number)), pa.array(keys), *batch.columns],
+            for turn in turns:
+                keys = ((unit @ planes(turn, unit.shape[1]) > 0) * (2 ** np.arange(BITS - 1, -1, -1, dtype=np.int64))).sum(axis=1)
+                yield pa.record_batch([pa.array(np.full(len(keys), turn)), pa.array(keys), *batch.columns],
                                       names=["turn", "key", "id", "vector"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn, ids, rows = None, np.zeros(0, np.int64), np.zeros((0, 0))
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Turn, ids and vectors of ``WINDOW`` rows at a time, fewer only where a turn ends."""
+        turn, ids, rows = None, np.zeros(0, np.int64), None
         for batch in batches:
-            turns, found = batch.column("turn").to_numpy(), []
+            turns = batch.column("turn").to_numpy()
             for part in np.split(np.arange(len(turns)), np.flatnonzero(np.diff(turns)) + 1):
-                if turns[part[0]] != turn:
-                    turn, ids, rows = turns[part[0]], ids[:0], None
                 piece = batch.slice(int(part[0]), len(part))
-                unit, names = _unit(piece.column("vector")), piece.column("id").to_numpy()
-                for at in range(0, len(names), WINDOW):
-                    # Each step sees the window before it, also across batches.
-                    ids = np.concatenate([ids[-WINDOW:], names[at:at + WINDOW]])
-                    rows = unit[at:at + WINDOW] if rows is None else np.concatenate([rows[-WINDOW:], unit[at:at + WINDOW]])
-                    found += [(ids[a], ids[b]) for a, b in _spanning(rows @ rows.T >= least)]
-            yield pa.record_batch([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+                names, unit = piece.column("id").to_numpy(), _unit(piece.column("vector"))
+                if turns[part[0]] == turn:
+                    names, unit = np.concatenate([ids, names]), np.concatenate([rows, unit])
+                elif len(ids):
+                    yield turn, ids, rows
+                turn, full = int(turns[part[0]]), len(names) // WINDOW * WINDOW
+                for at in range(0, full, WINDOW):
+                    yield turn, names[at:at + WINDOW], unit[at:at + WINDOW]
+                ids, rows = names[full:], unit[full:]
+        if len(ids):
+            yield turn, ids, rows
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(a: np.ndarray, b: np.ndarray | None, missed: np.ndarray | None) -> pa.RecordBatch:
+            columns = [pa.nulls(len(a), kind) if x is None else pa.array(x, kind)
+                       for x, kind in ((a, pa.int64()), (b, pa.int64()), (missed, pa.float64()))]
+            return pa.record_batch(columns, names=["a", "b", "missed"])
+
+        def measured(before: tuple | None, here: tuple, after: tuple) -> pa.RecordBatch:
+            return rows(here[0], None, _log_missed((before or here)[2][0], here[2], after[2][-1], least))
+
+        turn = before = here = normals = None
+        for number, ids, unit in windows(batches):
+            if number != turn:
+                if here:
+                    yield measured(before, here, here)
+                turn, before, here, normals = number, None, None, planes(number, unit.shape[1])
+            now = ids, unit, unit @ normals
+            # Each step sees the window before it.
+            names, both = (np.concatenate([here[i], now[i]]) if here else now[i] for i in (0, 1))
+            pairs = np.array(_spanning(both @ both.T >= least), dtype=np.int64).reshape(-1, 2)
+            yield rows(names[pairs[:, 0]], names[pairs[:, 1]], None)
+            if here:
+                yield measured(before, here, now)
+            before, here = here, now
+        if here:
+            yield measured(before, here, here)
 
     filed = vectors.select("id", "vector").mapInArrow(file, "turn long, key long, id long, vector array<double>")
     return (filed.repartitionByRange("turn", "key", "id").sortWithinPartitions("turn", "key", "id")
-            .mapInArrow(compare, "a long, b long").distinct())
+            .mapInArrow(compare, "a long, b long, missed double"))
+
+
+def _all_pairs(vectors: DataFrame, rows: int, least: float) -> DataFrame:
+    """Pairs (a, b) that join what links of (id, vector, component) join across components.
+
+    Every two blocks of vectors meet in a group of their own. A component larger
+    than a block has blocks to itself, which need not meet each other.
+    """
+    size = min(BLOCK, rows // 8 + 1)
+    sizes = vectors.groupBy("component").agg(F.count("*").alias("size"))
+    own = F.when(F.col("size") > size, F.col("component"))
+    parts = F.ceil(F.when(F.col("size") > size, F.col("size")).otherwise(F.lit(rows)) / size)
+    placed = cut_lineage(vectors.join(sizes, "component").select(
+        "id", "vector", "component", own.alias("owner"), F.pmod(F.xxhash64("id"), parts).alias("part")).withColumn(
+        "block", F.xxhash64("owner", "part")))
+    blocks = placed.select("block", "owner").distinct()
+    one, two = [blocks.select(F.col("block").alias(f"block_{s}"), F.col("owner").alias(f"owner_{s}")) for s in "ab"]
+    meetings = cut_lineage(one.join(two, (F.col("block_a") <= F.col("block_b")) & F.coalesce(
+        F.col("owner_a") != F.col("owner_b"), F.lit(True))).select("block_a", "block_b"))
+
+    def between(one: pd.DataFrame, two: pd.DataFrame) -> pd.DataFrame:
+        found = [np.zeros((0, 2), np.int64)]
+        if len(one) and len(two):
+            left, right = (_unit(pa.array(x["vector"].tolist(), pa.list_(pa.float64()))) for x in (one, two))
+            for at in range(0, len(one), WINDOW):
+                near = left[at:at + WINDOW] @ right.T >= least
+                near &= one["component"].to_numpy()[at:at + WINDOW, None] != two["component"].to_numpy()
+                a, b = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+                square = np.zeros((len(a) + len(b),) * 2, dtype=bool)
+                square[:len(a), len(a):] = near[np.ix_(a, b)]
+                names = np.concatenate([one["id"].to_numpy()[at + a], two["id"].to_numpy()[b]])
+                found.append(names[np.array(_spanning(square | square.T), dtype=np.int64).reshape(-1, 2)])
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    sides = [placed.select(*[F.col(c).alias(c) for c in ("id", "vector", "component")], F.col("block").alias(f"block_{s}"))
+             .join(meetings, f"block_{s}").groupBy("block_a", "block_b") for s in "ab"]
+    return sides[0].cogroup(sides[1]).applyInPandas(between, "a long, b long")
+
+
+def _components(vectors: DataFrame, rows: int, least: float, seed: int) -> DataFrame:
+    """node, component of all linked vectors among these ``rows`` of (id, vector)."""
+    enough = math.log(1 - TARGET_RECALL)
+    left, links = vectors.select("id", "vector", F.lit(0.0).alias("missed")), None
+    done, passes = 0, passes_needed(rows, least)
+    while True:
+        found = cut_lineage(_sorted_pass(left, range(done, done + passes), least, seed))
+        pairs = found.where("b IS NOT NULL").select("a", "b")
+        links, done = pairs if links is None else links.unionByName(pairs), done + passes
+        # A pair has met surely enough when that holds for one of its two, so only the others go on.
+        missed = found.where("b IS NULL").groupBy(F.col("a").alias("id")).agg(F.sum("missed").alias("more"))
+        left = cut_lineage(left.join(missed, "id").select("id", "vector", (F.col("missed") + F.col("more")).alias("missed"))
+                           .where(F.col("missed") > enough))
+        rows, mean = left.agg(F.count("*"), F.avg("missed")).first()
+        if not rows:
+            return connected_components(links)
+        needed = done * (enough / min(mean, -1e-9) - 1)
+        # A pass moves each vector once, comparing all with all once for each block.
+        if needed * BLOCK >= rows:
+            break
+        passes = min(done, math.ceil(needed))
+    groups = connected_components(links)
+    left = left.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", "vector", F.coalesce("component", "id").alias("component"))
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
+        _all_pairs(left, rows, least)))
 
 
 def _counted(members: DataFrame, rows: int, least: float) -> DataFrame:
@@ -183,7 +307,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, seed: int = 11) -> Data
     result = None
     for width, rows in sizes:
         same = classes.where(F.size("vector") == width)
-        groups = connected_components(_sorted_pass(same, passes_needed(rows, least), least, seed))
+        groups = _components(same, rows, least, seed)
         members = same.select("id", "vector", "copies").join(groups.withColumnRenamed("node", "id"), "id")
         links = _counted(members, rows, least)
         found = (same.select("low", "high", "id", "copies").join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -55,6 +55,24 @@ def test_links_match_brute_force(spark, monkeypatch):
     assert vector_links.link_vectors(table.limit(0)).count() == 0
 
 
+def test_links_in_a_dense_topic(spark, monkeypatch):
+    """Many vectors share their first signs, far more than a window holds, and few of them are linked."""
+    monkeypatch.setattr(vector_links, "WINDOW", 16)
+    monkeypatch.setattr(vector_links, "BLOCK", 256)
+    rng = np.random.default_rng(5)
+    # Unrelated vectors of the topic have a cosine of about 0.8, the pairs one of about 0.92.
+    own = rng.standard_normal((1500, 64)) / 8
+    own[1::2][:300] = 0.6 * own[::2][:300] + 0.8 * own[1::2][:300]
+    x = np.vstack([2 * np.eye(64)[0] + own, rng.standard_normal((1500, 64))])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in vector_links.link_vectors(table).collect()}
+    assert near.sum() > len(x) + 400
+    assert sum(got.values()) >= 0.995 * (near.sum() - len(x))
+    assert all(got[i] <= near[i].sum() - 1 for i in got)
+
+
 def test_main_text_of_unseen_pages(spark):
     pick, pages, want = random.Random(77), [], {}
     for i in range(150):

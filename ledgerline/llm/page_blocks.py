@@ -7,17 +7,23 @@ import re
 from dataclasses import dataclass, field
 
 # Comments, elements whose content is not text, and tags. Quoted attribute
-# values may hold ">"; an opening "<" that starts none of these is text.
+# values may hold ">"; an opening "<" that starts none of these is text. A drawing
+# may end at its own tag; the other elements without text can't.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|math|iframe|select|object|canvas)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?![^\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select)(?![^\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[a-z/!?][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 _NAME = re.compile(r"[a-z]+")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-                     "strike strong sub sup time tt u var img wbr br").split())
+                     "strike strong sub sup time tt u var img wbr br object param embed canvas "
+                     # Formulas and their parts.
+                     "math maction merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+                     "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics "
+                     "annotation annotation-xml").split())
 # Elements that end an open one of the same group when they start.
 _CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
            "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}

@@ -90,3 +90,9 @@ def test_blocks_of_untidy_markup():
     page = ("<body><p>a &amp; <b>b</b>\n c<br>d<p>e<ul><li>f<li>g</ul><script>x='</p>'</script><!-- > h -->"
             "<a title='>' href=x>i</a> 1 < 2")
     assert [b.text for b in leaf_blocks(page)] == ["a & b c d", "e", "f", "g", "i 1 < 2"]
+
+
+def test_blocks_keep_formulas_and_fallback_text():
+    page = ("<p>so <math><mi>x</mi><mo>=</mo><mspace width='1em'/><mn>2</mn></math> holds<p>a <svg viewBox='>'/>b<math/> c"
+            "<svg><text>label</text></svg><p>d <object data=x><param name=y>e</object> <canvas>f</canvas> g<p><svg-icon></svg-icon>h")
+    assert [b.text for b in leaf_blocks(page)] == ["so x=2 holds", "a b c", "d e f g", "h"]

@@ -9,7 +9,8 @@ Groups of copies cost no pairs: equal sets are one class, and every class is
 first compared with the smallest of its bucket. Buckets that then still hold
 several components may hide further links, or just texts that share a passage.
 Their classes are compared across components wherever they share one of their
-rarest shingles, as two sets with enough in common always do.
+rarest shingles, as two sets with enough in common always do. Sets that may
+differ so much that signatures can miss them are all compared in this way.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from ledgerline.operators.sizing import broadcast_if_bounded
 
 POSITIONS, CHUNK, LANES = 32, 4, 8
 MOST_DIFFERENT = 2 * (POSITIONS // CHUNK) - 1
+# Share of linked pairs that may have no bucket in common before signatures no longer choose what is compared.
+MOST_UNFILED = 1e-5
 # Document ids, of eight bytes each, that may be broadcast to choose texts.
 BROADCAST_IDS = 1_000_000
 # Texts that show which shingles are frequent; decides the order of comparisons, not their result.
@@ -45,6 +48,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return mixed(low).astype(np.uint16)
 
 
+def signatures_suffice(percent: int) -> bool:
+    """Whether sets with ``percent`` percent of their union in common practically always share a bucket."""
+    same = percent / 100
+    return (1 - CHUNK * same ** (CHUNK - 1) * (1 - same) - same ** CHUNK) ** LANES <= MOST_UNFILED
+
+
 def _signed(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, n_shingles, content (digest of the set), signature (eight longs of four positions)."""
 
@@ -191,21 +200,21 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     shared = filed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("members")).where("members > 1")
     filed = cut_lineage(filed.join(shared.select("key", "first"), "key"))
 
-    def near(pairs: DataFrame) -> DataFrame:
-        """Pairs whose signatures and set sizes allow a link."""
-        a = classes.select(F.col("id").alias("a"), F.col("signature").alias("sig_a"), F.col("size").alias("size_a"))
-        b = classes.select(F.col("id").alias("b"), F.col("signature").alias("sig_b"), F.col("size").alias("size_b"))
-        return (pairs.join(a, "a").join(b, "b").where(_different("sig_a", "sig_b") <= MOST_DIFFERENT)
-                .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b"))
-
-    stars = cut_lineage(near(filed.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()))
+    # Only likely links are tried at first; the comparison across components misses none of the others.
+    a = classes.select(F.col("id").alias("a"), F.col("signature").alias("sig_a"), F.col("size").alias("size_a"))
+    b = classes.select(F.col("id").alias("b"), F.col("signature").alias("sig_b"), F.col("size").alias("size_b"))
+    stars = filed.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    stars = cut_lineage(stars.join(a, "a").join(b, "b").where(_different("sig_a", "sig_b") <= MOST_DIFFERENT)
+                        .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b"))
     links = cut_lineage(_confirmed(stars, docs, width, percent))
     groups = connected_components(links)
-    filed = filed.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    unsettled = filed.join(_several(filed), "key").groupBy("id").agg(F.first("component").alias("component"))
+    suffice = signatures_suffice(percent)
+    unsettled = (filed if suffice else classes.select("id")).join(
+        groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    if suffice:
+        unsettled = unsettled.join(_several(unsettled), "key").groupBy("id").agg(F.first("component").alias("component"))
     across = _across(cut_lineage(unsettled), docs, width, percent)
-    across = cut_lineage(near(across.join(stars, ["a", "b"], "left_anti")))
+    across = cut_lineage(across.join(stars, ["a", "b"], "left_anti"))
     groups = connected_components(links.unionByName(_confirmed(across, docs, width, percent)))
     members = classes.select("content", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "content", F.coalesce("component", "id").alias("group"))

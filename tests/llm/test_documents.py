@@ -49,6 +49,18 @@ def test_near_duplicates_match_brute_force(odd_docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_near_duplicates_at_the_threshold(spark, percent):
+    """Pairs with exactly ``percent`` percent of their words in common, and one word less."""
+    rows = []
+    for i in range(200):
+        common = percent - i % 2
+        own = [[f"w{i}x{side}y{k}" for k in range((100 - common) // 2 + (side and common % 2))] for side in (0, 1)]
+        rows += [(2 * i + side, " ".join([f"w{i}z{k}" for k in range(common)] + own[side])) for side in (0, 1)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=percent)
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: i - i % 2 if i // 2 % 2 == 0 else i for i, _ in rows}
+
+
 def test_repeated_lines_match_brute_force(odd_docs, no_docs):
     docs, texts = odd_docs
     first = {}

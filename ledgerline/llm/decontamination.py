@@ -9,6 +9,7 @@ are compared by their exact edit distance in words.
 
 Only windows that share enough three-word runs with an item are embedded. An
 edit breaks at most three of them, so no passage within the distance is missed.
+Items too short for an edit are looked up word for word.
 """
 
 from __future__ import annotations
@@ -85,21 +86,39 @@ class Items:
     place: np.ndarray
     # Whether any run ends in these 20 bits: most runs of a text need no search.
     likely: np.ndarray
+    # Items under LEAST_WORDS by their length: the run that is the whole item, and the item number.
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, ids: list[int], texts: list[bytes | None], percent: int) -> Items:
         hashes = WordHashes()
-        pairs = [(i, w) for i, w in ((i, hashes.of(words_of(t))) for i, t in zip(ids, texts, strict=True))
-                 if len(w) >= LEAST_WORDS]
+        every = [(i, hashes.of(words_of(t))) for i, t in zip(ids, texts, strict=True)]
+        pairs = [(i, w) for i, w in every if len(w) >= LEAST_WORDS]
+        brief = [(i, w) for i, w in every if 0 < len(w) < LEAST_WORDS]
+        short = {}
+        for size in {len(w) for _, w in brief}:
+            same = [at for at, (_, w) in enumerate(brief) if len(w) == size]
+            short[size] = np.concatenate([runs(brief[at][1], size) for at in same]), np.array(same) + len(pairs)
         found = [runs(w, RUN) for _, w in pairs]
         table = np.concatenate([np.zeros(0, np.uint64), *found])
         order = np.argsort(table, kind="stable")
         likely = np.zeros(2**20, dtype=bool)
         likely[(table & _LOW_BITS).astype(np.int64)] = True
-        return cls([i for i, _ in pairs], [w for _, w in pairs],
+        return cls([i for i, _ in pairs + brief], [w for _, w in pairs],
                    np.array([allowed_edits(len(w), percent) for _, w in pairs], dtype=np.int64), table[order],
                    np.repeat(np.arange(len(found)), [len(x) for x in found])[order].astype(np.int64),
-                   np.concatenate([np.zeros(0, np.int64), *[np.arange(len(x)) for x in found]])[order].astype(np.int64), likely)
+                   np.concatenate([np.zeros(0, np.int64), *[np.arange(len(x)) for x in found]])[order].astype(np.int64), likely, short)
+
+    def exact(self, text: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """(item number, start, end, edits) of the first place of each short item."""
+        found = []
+        for size, (whole, item) in self.short.items():
+            if len(text) >= size:
+                own, first = np.unique(runs(text, size), return_index=True)
+                at = np.minimum(np.searchsorted(own, whole), len(own) - 1)
+                hits = own[at] == whole
+                found += [(i, s, s + size, 0) for i, s in zip(item[hits].tolist(), first[at[hits]].tolist(), strict=True)]
+        return found
 
     def near(self, text: np.ndarray) -> list[tuple[int, int, int]]:
         """(item number, first start, last start) of the windows that share enough runs with an item."""
@@ -131,6 +150,7 @@ class Items:
 
 def _matches(items: Items, texts: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
     """(text number, item number, start, end, edits) of each item's best passage in each text."""
+    exact = [(n, *x) for n, text in enumerate(texts) for x in items.exact(text)]
     near = [(n, *x) for n, text in enumerate(texts) for x in items.near(text)]
     owners, windows, lengths = [], [], []
     for at, (n, i, first, last) in enumerate(near):
@@ -140,7 +160,7 @@ def _matches(items: Items, texts: list[np.ndarray]) -> list[tuple[int, int, int,
             windows.append(texts[n][start:start + size])
             lengths.append(size)
     if not owners:
-        return []
+        return exact
     owners, lengths = np.array(owners), np.array(lengths)
     wanted = np.array([x[1] for x in near])[owners]
     met = np.zeros(len(near), dtype=bool)
@@ -164,7 +184,7 @@ def _matches(items: Items, texts: list[np.ndarray]) -> list[tuple[int, int, int,
             edits, start, end = fewest_edits(items.words[i], texts[n][first:last + len(items.words[i]) + int(items.edits[i])])
             if edits <= items.edits[i]:
                 best[n, i] = min(best.get((n, i), (edits + 1, 0, 0)), (edits, first + start, first + end))
-    return [(n, i, start, end, edits) for (n, i), (edits, start, end) in best.items()]
+    return exact + [(n, i, start, end, edits) for (n, i), (edits, start, end) in best.items()]
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
@@ -172,7 +192,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
 
     A passage counts when it takes edits of at most 100 - ``percent`` percent
     of the item's words to become the item; letter case A-Z is ignored. Items
-    under five words, and null or empty texts, match nothing. The benchmark is
+    under five words match word for word, at their first place; null or empty
+    texts match nothing. The benchmark is
     sent to the tasks in blocks of bounded size, each with its own pass over the
     documents. Rows that repeat an id give a row each. Of both inputs only id
     and text are read.

@@ -125,6 +125,15 @@ def test_edited_passages_are_found(spark, odd_docs, no_docs):
     assert decontamination.find_benchmark_passages(docs, items.where("item_id < 0")).count() == 0
 
 
+def test_short_benchmark_items_match_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Why"), (2, "is it"), (3, "who was first"), (4, "where is it now"), (5, "it is"), (6, "")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(1, "so where IS it now is it"), (2, "why"), (3, "who was the first"), (4, None)],
+                                 "doc_id long, text string")
+    found = {tuple(r) for r in decontamination.find_benchmark_passages(docs, items).collect()}
+    assert found == {(1, 2, 2, 4, 0), (1, 4, 1, 5, 0), (2, 1, 0, 1, 0)}
+
+
 def test_fewest_edits_match_the_plain_recurrence():
     rng = random.Random(8)
     for _ in range(200):

@@ -9,9 +9,11 @@ from ledgerline.llm import (
     decontamination,
     line_quality,
     main_text,
+    metric_search,
     mixing,
     near_duplicates,
     personal_data,
+    ranked_search,
     repeated_lines,
     token_counts,
     vector_links,
@@ -110,3 +112,15 @@ def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
                                                     F.concat(F.lit("<"), s["kind"], F.lit(">")).alias("text")))
     counted = token_counts.recount_tokens(token_counts.count_tokens(docs.select("doc_id", "text", masks.alias("edits"))))
     return counted.select("doc_id", "n_tokens", F.size("edits").cast("long").alias("n_edits"), "n_tokens_edited", "n_chars_encoded")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product, in steps of 1/64 a component."""
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", metric_search.whole_numbers(F.col("embedding"), 64).alias("vector"), (F.col("vec_id") % 20 == 0).alias("asks"))
+    return metric_search.best_products(vectors, most=20)
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its words best."""
+    return ranked_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), most=10)

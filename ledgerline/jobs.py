@@ -171,6 +171,23 @@ def cross_border_share(spark: SparkSession, folder: str) -> DataFrame:
     return companies.cross_border_share(i.normalized, i.rates, i.companies)
 
 
+def company_group_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance per group of companies that share accounts, those accounts included."""
+    i = Inputs(spark, folder)
+    return companies.company_group_balance(i.normalized, i.rates, i.accounts)
+
+
+def company_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each company's master data, from all landed company pages."""
+    records, _ = records_ops.split_pages(Inputs(spark, folder).feeds.pages)
+    return companies.company_history(records_ops.company_records(records, "page_id", "pos", "fetched_at"), ["page_id", "pos"])
+
+
+def company_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``company_history``, from the dated company snapshots."""
+    return companies.company_history(Inputs(spark, folder).feeds.company_snapshots, ["name", "address", "ibans"])
+
+
 # Account reports
 
 def account_turnover(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,6 +235,12 @@ def large_payments(spark: SparkSession, folder: str, threshold: float = 1_000_00
     return monitoring.large_payments(i.normalized, i.rates, threshold)
 
 
+def unusual_payments(spark: SparkSession, folder: str, factor: int = 10, days: int = 90, least: int = 10) -> DataFrame:
+    """Payments far above what their payer paid on average in the days before."""
+    i = Inputs(spark, folder)
+    return monitoring.unusual_payments(i.normalized, i.rates, factor, days, least)
+
+
 def duplicate_payments(spark: SparkSession, folder: str) -> DataFrame:
     return dedup.duplicate_payments(Inputs(spark, folder).normalized)
 
@@ -343,6 +366,12 @@ def _snapshot_pair(i: Inputs, old: str | None, new: str | None) -> DataFrame:
     return rates.snapshot_pair(i.feeds.rate_snapshots, old and parse_instant(old), new and parse_instant(new))
 
 
+def own_day_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment in EUR at the rate of its own day."""
+    i = Inputs(spark, folder)
+    return rates.own_day_valuation(i.normalized, i.feeds.rate_snapshots)
+
+
 def rate_snapshot_changes(spark: SparkSession, folder: str, old: str | None = None,
                           new: str | None = None) -> DataFrame:
     """Currencies whose rates differ between two snapshots, by default the latest two."""

@@ -75,17 +75,19 @@ def company_table(accounts: DataFrame) -> DataFrame:
             .where(F.col("_rows") == 1).select("iban", *columns).hint("rebalance"))
 
 
-def rate_table(rates: DataFrame) -> DataFrame:
+def rate_table(rates: DataFrame, *within: str) -> DataFrame:
     """One row per currency: identical repeated rows count once; a currency on
-    two different rows, or a null currency, is left out (see key checks)."""
+    two different rows, or a null currency, is left out (see key checks). With
+    further columns, such as the time of a snapshot, one row per currency within
+    each of their values."""
     # All rows of a currency are copies when each rate column is either null
     # on every row or non-null with one value: one aggregation, no distinct.
     def agreed(c: str) -> F.Column:
         n_values = F.count(c)
         return (n_values == 0) | ((n_values == F.count(F.lit(1))) & (F.min(c) == F.max(c)))
 
-    return (rates.where(F.col("currency").isNotNull()).groupBy("currency")
+    return (rates.where(F.col("currency").isNotNull()).groupBy(*within, "currency")
             .agg(F.min("usd_rate").alias("usd_rate"), F.min("eur_rate").alias("eur_rate"),
                  (agreed("usd_rate") & agreed("eur_rate")).alias("_one"))
             .where(F.col("_one"))
-            .select("currency", "usd_rate", "eur_rate"))
+            .select(*within, "currency", "usd_rate", "eur_rate"))

@@ -53,7 +53,7 @@ def split_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = _parsed_pages(pages)
     readable = (F.col("status") == 200) & F.col("_records").isNotNull()
     records = (parsed.where(readable)
-               .select("page_id", "feed", F.posexplode("_records").alias("pos", "value")))
+               .select("page_id", "feed", "fetched_at", F.posexplode("_records").alias("pos", "value")))
     failed = (parsed.where(~readable)
               .select("page_id", "feed", "status", "fetched_at",
                       F.when(F.col("status") != 200, F.lit("status")).otherwise(F.lit("body")).alias("reason")))
@@ -96,11 +96,11 @@ def whole_field(value: Column, name: str) -> Column:
     return F.when(t.rlike(NUMERIC_TYPE) & (exact == F.floor(exact)), exact.try_cast("bigint"))
 
 
-def company_records(records: DataFrame) -> DataFrame:
-    """Companies records in the company-feed shape (id, name, address, ibans)."""
+def company_records(records: DataFrame, *keep: str) -> DataFrame:
+    """Companies records in the company-feed shape (id, name, address, ibans), behind the columns to ``keep``."""
     v = F.col("value")
     return (records.where(F.col("feed") == "companies")
-            .select(whole_field(v, "id").alias("id"), text_field(v, "name").alias("name"),
+            .select(*keep, whole_field(v, "id").alias("id"), text_field(v, "name").alias("name"),
                     text_field(v, "address").alias("address"), text_field(v, "ibans").alias("ibans")))
 
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.accounts import account_country
 from ledgerline.functions.money import zero_if_null
+from ledgerline.operators.components import connected_components
 from ledgerline.operators.dedup import dedup_transactions
 from ledgerline.operators.legs import legs, parties
 from ledgerline.operators.pricing import priced_payments
+from ledgerline.operators.versions import version_intervals
 
 SUM_TYPE = "decimal(38,12)"
 
@@ -129,3 +131,47 @@ def cross_border_share(normalized: DataFrame, rates: DataFrame, companies: DataF
     share = F.when(F.col("total") != 0,
                    F.col("cross_border").cast("double") / F.col("total").cast("double"))
     return per_company.select("company_id", "total", "cross_border", share.alias("share"))
+
+
+def company_groups(accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(company_id, group_id) and (account, group_id) of companies linked by shared accounts.
+
+    ``accounts`` has iban and company_id. Companies that list one account, or are
+    linked through further companies, form a group, named after its smallest
+    company. Each company is linked with the smallest one of each of its
+    accounts, so an account that many share gives no pairs. Empty accounts link
+    nothing."""
+    listed = accounts.where("iban <> '' AND company_id IS NOT NULL").select("company_id", F.col("iban").alias("account"))
+    first = listed.groupBy("account").agg(F.min("company_id").alias("b"))
+    found = connected_components(listed.join(first, "account").select(F.col("company_id").alias("a"), "b"))
+    found = found.select(F.col("node").alias("company_id"), F.col("component").alias("group_id"))
+    members = listed.select("company_id").distinct().join(found, "company_id", "left").select(
+        "company_id", F.coalesce("group_id", "company_id").alias("group_id"))
+    return members, first.join(members.withColumnRenamed("company_id", "b"), "b").select("account", "group_id")
+
+
+def company_group_balance(normalized: DataFrame, rates: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Companies, accounts, income, expenses and balance in EUR per group of ``company_groups``.
+
+    Whole priced payments count; one within a group counts on both sides. Groups
+    without payments stand at zero. Payments are summed per account before they
+    meet the groups."""
+    payments = priced_payments(dedup_transactions(normalized), rates)
+    per_account = (legs(payments).where(F.col("account").isNotNull()).groupBy("account")
+                   .agg(F.sum(F.when(F.col("side") == 1, F.col("signed"))).alias("_in"),
+                        F.sum(F.when(F.col("side") == 0, -F.col("signed"))).alias("_out")))
+    members, owned = company_groups(accounts)
+    sums = owned.join(per_account, "account", "left").groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("accounts"), zero_if_null(F.sum("_in")).alias("income"), zero_if_null(F.sum("_out")).alias("expenses"))
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("companies"))
+    return sizes.join(sums, "group_id").select(
+        "group_id", "companies", "accounts", "income", "expenses", (F.col("income") - F.col("expenses")).cast(SUM_TYPE).alias("balance"))
+
+
+def company_history(records: DataFrame, order: list[str]) -> DataFrame:
+    """Each version of a company's name, address and accounts, and how long it held.
+
+    ``records`` are company records with fetched_at; of those that landed at one
+    time the last in ``order`` counts."""
+    return version_intervals(records.withColumnRenamed("id", "company_id"), "company_id", ["name", "address", "ibans"],
+                             "fetched_at", order)

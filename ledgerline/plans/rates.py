@@ -1,10 +1,11 @@
-"""Changes between dated rate snapshots, and what they do to balances."""
+"""Dated rate snapshots: payments at the rate of their day, changes between
+snapshots, and what these do to balances."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import convert, zero_if_null
@@ -12,6 +13,40 @@ from ledgerline.operators.dedup import dedup_transactions
 from ledgerline.operators.normalize import rate_table
 from ledgerline.operators.sizing import broadcast_if_bounded
 
+# Rates of one currency and day that are broadcast: currencies times days, whatever the payments.
+BROADCAST_DAYS = 500_000
+
+
+def daily_rates(snapshots: DataFrame) -> DataFrame:
+    """currency, day, eur_rate, rate_fetched_at: the rate in force at the end of every UTC day.
+
+    The latest snapshot with a EUR rate for the currency counts, of this day or
+    an earlier one. Days run from the first such snapshot to the last of all
+    snapshots. Each snapshot counts as a rate refresh would store it."""
+    priced = rate_table(snapshots, "fetched_at").where(F.col("eur_rate").isNotNull())
+    days = (priced.groupBy("currency", F.to_date("fetched_at").alias("day"))
+            .agg(F.max(F.struct("fetched_at", "eur_rate")).alias("_rate")))
+    last = snapshots.agg(F.to_date(F.max("fetched_at"))).first()[0]
+    following = F.lead("day", 1).over(Window.partitionBy("currency").orderBy("day"))
+    until = F.coalesce(F.date_sub(following, 1), F.lit(last).cast("date"))
+    return days.select("currency", F.col("_rate.eur_rate").alias("eur_rate"), F.col("_rate.fetched_at").alias("rate_fetched_at"),
+                       "day", until.alias("_until")).withColumn("day", F.explode(F.sequence("day", "_until"))).drop("_until")
+
+
+def own_day_valuation(normalized: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Payments in EUR at the rate of their own UTC day, or the last one before it.
+
+    Rates are spread out over the days they hold, so each payment finds its
+    rate by equality on currency and day, and no range join multiplies rows.
+    Payments after the last snapshot take the rates of its day; those without
+    an earlier rate are dropped. Copies stay copies."""
+    rates = daily_rates(snapshots)
+    last = snapshots.agg(F.to_date(F.max("fetched_at"))).first()[0]
+    day = F.least(F.to_date("timestamp"), F.lit(last).cast("date"))
+    return (normalized.withColumn("day", day).join(broadcast_if_bounded(rates, BROADCAST_DAYS), ["currency", "day"])
+            .select("rail", "trade_id", "payer", "receiver", "amount", "currency", "timestamp", "month", "eur_rate",
+                    "rate_fetched_at", convert("amount", "eur_rate").alias("eur_amount")))
+
 
 def _latest(snapshots: DataFrame, before: int | None = None) -> int | None:
     """Microseconds of the latest snapshot, or of the latest before another."""

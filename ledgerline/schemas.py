@@ -40,6 +40,8 @@ SWIFT_FEED = payment_feed_schema("sender", "beneficiary")
 
 RATE_SNAPSHOTS = T.StructType([*RATE_FEED.fields, T.StructField("fetched_at", T.TimestampType())])
 
+COMPANY_SNAPSHOTS = T.StructType([*COMPANY_FEED.fields, T.StructField("fetched_at", T.TimestampType())])
+
 FEED_PAGES = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("feed", T.StringType()),

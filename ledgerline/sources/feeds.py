@@ -1,9 +1,10 @@
 """Landed feed tables.
 
 A folder holds one Parquet table per feed: ``company_feed``, ``rate_feed``,
-``sepa_feed``, ``swift_feed`` and ``feed_pages``, and dated rates in ``rate_snapshots``. They are read with their
-declared schemas so a job never depends on inference, and lazily, so Catalyst
-prunes columns and pushes filters into each scan.
+``sepa_feed``, ``swift_feed`` and ``feed_pages``, and the dated landings of the
+first two in ``company_snapshots`` and ``rate_snapshots``. They are read with
+their declared schemas so a job never depends on inference, and lazily, so
+Catalyst prunes columns and pushes filters into each scan.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from ledgerline import schemas
 
 FEED_SCHEMAS = {
     "company_feed": schemas.COMPANY_FEED,
+    "company_snapshots": schemas.COMPANY_SNAPSHOTS,
     "rate_feed": schemas.RATE_FEED,
     "rate_snapshots": schemas.RATE_SNAPSHOTS,
     "sepa_feed": schemas.SEPA_FEED,
@@ -44,6 +46,10 @@ class Feeds:
     def companies(self) -> DataFrame:
         return read_feed(self.spark, self.folder, "company_feed")
 
+    @property
+    def company_snapshots(self) -> DataFrame:
+        return read_feed(self.spark, self.folder, "company_snapshots")
+
     @property
     def rates(self) -> DataFrame:
         return read_feed(self.spark, self.folder, "rate_feed")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 from collections import Counter
 
 import duckdb
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-FEED_TABLES = ("company_feed", "rate_feed", "sepa_feed", "swift_feed", "feed_pages")
+FEED_TABLES = ("company_feed", "company_snapshots", "rate_feed", "rate_snapshots", "sepa_feed", "swift_feed", "feed_pages")
 
 
 def _norm(value):
@@ -38,7 +39,9 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in FEED_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        path = f"{folder}/{name}.parquet"
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path if os.path.isfile(path) else path + '/*.parquet'}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [tuple(_norm(v) for v in row) for row in cur.fetchall()]

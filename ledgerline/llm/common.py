@@ -5,24 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_root
+from ledgerline.session import cut_lineage
+
+__all__ = ["WORD", "cut_lineage", "running_total"]
 
 # A word is a run of characters other than the ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """The same rows, written to the shared checkpoint folder and read back.
-
-    For tables that several later steps read: a lost executor costs no
-    recomputation, and values such as generated ids stay as they were.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint()
-
-
 def running_total(df: DataFrame, group: str, bucket: Column, order: list[Column],
                   value: Column, name: str) -> DataFrame:
     """Adds the sum of ``value`` over the earlier rows of the same group.

@@ -25,17 +25,22 @@ from pyspark.sql import functions as F
 from ledgerline.llm.shingles import WordHashes, mixed, runs, words_of
 
 RUN = 3
-LEAST_WORDS = 5
+LEAST_WORDS = 6
 REPETITIONS = 16
 SAMPLED_STEPS = 2
+# Steps of the walk that are sampled: the more edits lie before a step, the less likely two walks still agree there.
+EARLY_STEPS = 16
 # Words of benchmark items that are sent to the tasks at a time.
 BLOCK_WORDS = 1_000_000
 _LOW_BITS = np.uint64(2**20 - 1)
 
 
 def allowed_edits(words: int, percent: int) -> int:
-    """Edits that leave ``percent`` percent of an item, and at least one run of three words, intact."""
-    return max(0, min(words * (100 - percent) // 100, (words - RUN) // (RUN + 1)))
+    """Edits that leave ``percent`` percent of an item intact, and so at least one run of three words.
+
+    That many edits part an item of as many words into one more piece, one of
+    which has three words; this binds only where ``percent`` is low."""
+    return max(0, min(words * (100 - percent) // 100, words // RUN - 1))
 
 
 def walk_keys(windows: np.ndarray, lengths: np.ndarray, repetition: int) -> np.ndarray:
@@ -47,8 +52,7 @@ def walk_keys(windows: np.ndarray, lengths: np.ndarray, repetition: int) -> np.n
     rows, place = np.arange(len(windows)), np.zeros(len(windows), dtype=np.int64)
     key = mixed(lengths.astype(np.uint64))
     draws = mixed(key[:, None] + np.arange(SAMPLED_STEPS, dtype=np.uint64) + np.uint64(1000 * repetition))
-    # Early steps are the likelier ones to agree after an edit; sample within the item's length.
-    sampled = (draws % lengths[:, None].astype(np.uint64)).astype(np.int64)
+    sampled = (draws % np.minimum(lengths, EARLY_STEPS)[:, None].astype(np.uint64)).astype(np.int64)
     for step in range(int(sampled.max(initial=-1)) + 1):
         word = windows[rows, np.minimum(place, windows.shape[1] - 1)]
         at = (sampled == step).any(axis=1)
@@ -192,11 +196,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
 
     A passage counts when it takes edits of at most 100 - ``percent`` percent
     of the item's words to become the item; letter case A-Z is ignored. Items
-    under five words match word for word, at their first place; null or empty
-    texts match nothing. The benchmark is
-    sent to the tasks in blocks of bounded size, each with its own pass over the
-    documents. Rows that repeat an id give a row each. Of both inputs only id
-    and text are read.
+    under six words match word for word, at their first place; null or empty
+    texts match nothing. The benchmark is sent to the tasks in blocks of bounded
+    size, each with its own pass over the documents. Rows that repeat an id give
+    a row each. Of both inputs only id and text are read.
     """
     items = benchmark.where("item_id IS NOT NULL").select("item_id", F.col("text").cast("binary").alias("text"))
     words = items.agg(F.sum(F.length("text"))).first()[0] or 0

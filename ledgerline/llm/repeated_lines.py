@@ -3,7 +3,8 @@
 The repeated lines' hashes are split into shards. Each shard has a minimal
 perfect hash, which gives every key a place of its own in compact arrays of
 fingerprints, first documents and counts. Documents send the hashes of their
-lines, packed by shard, and look them up in these arrays.
+lines, packed by shard, and look them up in these arrays. The arrays of a shard
+come first in its partition, so a task unpacks them once for all lines it looks up.
 """
 
 from __future__ import annotations
@@ -48,12 +49,16 @@ def perfect_hash(keys: np.ndarray) -> list[np.ndarray]:
     return levels
 
 
-def look_up(levels: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
+def ranked(levels: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each level with the number of bits up to each place, for ``look_up``."""
+    return [(bits, np.cumsum(bits, dtype=np.int32)) for bits in levels]
+
+
+def look_up(levels: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> np.ndarray:
     """Place of each key; -1 or any place for one that the hash was not built for."""
     found, open_, before = np.full(len(keys), -1), np.arange(len(keys)), 0
-    for level, bits in enumerate(levels):
+    for level, (bits, ranks) in enumerate(levels):
         places = _places(keys[open_], level, len(bits))
-        ranks = np.cumsum(bits)
         hit = bits[places]
         found[open_[hit]] = before + ranks[places[hit]] - 1
         open_, before = open_[~hit], before + int(ranks[-1])
@@ -92,7 +97,7 @@ def _index(repeated: DataFrame) -> DataFrame:
     def build(part: pd.DataFrame) -> pd.DataFrame:
         keys = part[["key", "mark"]].to_numpy(np.int64).view(np.uint64)
         levels = perfect_hash(keys)
-        order = np.argsort(look_up(levels, keys))
+        order = np.argsort(look_up(ranked(levels), keys))
         arrays = {c: [part[c].to_numpy()[order].tobytes()] for c in ("mark", "first", "documents")}
         return pd.DataFrame({"shard": part["shard"].iloc[:1].to_numpy(), "sizes": [[len(x) for x in levels]],
                              "levels": [b"".join(np.packbits(x).tobytes() for x in levels)], **arrays})
@@ -121,21 +126,27 @@ def _probe(lines: DataFrame, index: DataFrame, shards: int) -> DataFrame:
                 names=["shard", "part", "ids", "keys", "marks"])
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = None
         for batch in batches:
             for row in batch.to_pylist():
-                bits, levels = np.frombuffer(row["levels"], np.uint8), []
-                for size in row["sizes"]:
-                    levels.append(np.unpackbits(bits[:-(-size // 8)], count=size).astype(bool))
-                    bits = bits[-(-size // 8):]
-                ids, keys, marks, mark, first = (np.frombuffer(row[c], np.int64)
-                                                 for c in ("ids", "keys", "marks", "mark", "first"))
-                place = look_up(levels, np.column_stack([keys, marks]).view(np.uint64))
-                gone = (place >= 0) & (mark[place] == marks) & (first[place] != ids)
-                yield pa.record_batch([pa.array(ids[gone]), pa.array(keys[gone])], names=["doc_id", "key"])
+                if row["sizes"] is not None:
+                    bits, levels = np.frombuffer(row["levels"], np.uint8), []
+                    for size in row["sizes"]:
+                        levels.append(np.unpackbits(bits[:-(-size // 8)], count=size).astype(bool))
+                        bits = bits[-(-size // 8):]
+                    place, levels = (row["shard"], row["part"]), ranked(levels)
+                    mark, first = (np.frombuffer(row[c], np.int64) for c in ("mark", "first"))
+                # A shard without repeated lines has no arrays.
+                elif place == (row["shard"], row["part"]):
+                    ids, keys, marks = (np.frombuffer(row[c], np.int64) for c in ("ids", "keys", "marks"))
+                    at = look_up(levels, np.column_stack([keys, marks]).view(np.uint64))
+                    gone = (at >= 0) & (mark[at] == marks) & (first[at] != ids)
+                    yield pa.record_batch([pa.array(ids[gone]), pa.array(keys[gone])], names=["doc_id", "key"])
 
     packed = lines.mapInArrow(pack, "shard long, part long, ids binary, keys binary, marks binary")
     spread = index.drop("documents").withColumn("part", F.explode(F.array(*[F.lit(i).cast("long") for i in range(SPREAD)])))
-    return packed.join(spread, ["shard", "part"]).mapInArrow(probe, "doc_id long, key long")
+    return (packed.unionByName(spread, allowMissingColumns=True).repartition("shard", "part")
+            .sortWithinPartitions("shard", "part", F.col("sizes").isNull()).mapInArrow(probe, "doc_id long, key long"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

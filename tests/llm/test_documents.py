@@ -77,7 +77,7 @@ def test_repeated_lines_match_brute_force(odd_docs, no_docs):
 def test_perfect_hash_gives_each_key_its_own_place():
     keys = np.random.default_rng(1).integers(0, 2**63, (5000, 2)).astype(np.uint64)
     keys[1, 0] = keys[0, 0]
-    places = repeated_lines.look_up(repeated_lines.perfect_hash(keys), keys)
+    places = repeated_lines.look_up(repeated_lines.ranked(repeated_lines.perfect_hash(keys)), keys)
     assert sorted(places) == list(range(5000))
 
 
@@ -192,3 +192,28 @@ def test_token_counts_follow_edits(spark):
     got = token_counts.recount_tokens(token_counts.count_tokens(docs)).collect()
     assert {r["doc_id"]: r["n_tokens_edited"] for r in got} == want
     assert all(r["n_tokens"] == len(tokenizer.encode_ordinary(r["text"] or "")) for r in got)
+
+
+@pytest.mark.parametrize("words", [6, 10, 15, 160, 640])
+def test_benchmark_passages_with_the_most_edits(spark, words):
+    """At least 95 percent of made-up items are found, whatever their length."""
+    rng = random.Random(words)
+    def some(count: int) -> list[str]:
+        return [f"w{rng.randrange(3000)}" for _ in range(count)]
+    items, docs = [some(words) for _ in range(100)], []
+    for item in items:
+        text = list(item)
+        for at in rng.sample(range(words), words // 5):
+            text[at] = rng.choice(["", "changed", f"{text[at]} inserted"])
+        docs.append(" ".join(some(30) + text + some(30)))
+    found = decontamination.find_benchmark_passages(
+        spark.createDataFrame(enumerate(docs), "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"))
+    assert found.where("doc_id = item_id").count() >= 95
+
+
+def test_line_lookups_with_one_very_common_line(spark):
+    """Every document has the same made-up line, in shards that no other line is in."""
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('a line that all documents have\n', sha2(string(id), 256)) AS text")
+    kept = repeated_lines.drop_repeated_lines(docs).groupBy("n_dropped").count().collect()
+    assert {r["n_dropped"]: r["count"] for r in kept} == {0: 1, 1: 2999}

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
+import pytest
 
 from ledgerline.llm import main_text, vector_links, web_archive
 from ledgerline.llm.main_text import _MARK as MARK
@@ -77,7 +79,7 @@ def test_main_text_of_unseen_pages(spark):
     pick, pages, want = random.Random(77), [], {}
     for i in range(150):
         page = main_text.labelled_page(pick)
-        want[i] = "\n".join(b.text.replace(MARK, "") for b in leaf_blocks(page) if MARK in b.text)
+        want[i] = "\n".join(b.text.replace(MARK, "") for b in leaf_blocks(page)[0] if MARK in b.text)
         pages.append((i, page.replace(MARK, ""), "x"))
     table = spark.createDataFrame([*pages, (900, None, "x"), (901, "", "x"), (902, "<a <b <!-- <script>", "x")],
                                   "page_id long, html string, text string")
@@ -89,10 +91,43 @@ def test_main_text_of_unseen_pages(spark):
 def test_blocks_of_untidy_markup():
     page = ("<body><p>a &amp; <b>b</b>\n c<br>d<p>e<ul><li>f<li>g</ul><script>x='</p>'</script><!-- > h -->"
             "<a title='>' href=x>i</a> 1 < 2")
-    assert [b.text for b in leaf_blocks(page)] == ["a & b c d", "e", "f", "g", "i 1 < 2"]
+    assert [b.text for b in leaf_blocks(page)[0]] == ["a & b c d", "e", "f", "g", "i 1 < 2"]
 
 
 def test_blocks_keep_formulas_and_fallback_text():
     page = ("<p>so <math><mi>x</mi><mo>=</mo><mspace width='1em'/><mn>2</mn></math> holds<p>a <svg viewBox='>'/>b<math/> c"
             "<svg><text>label</text></svg><p>d <object data=x><param name=y>e</object> <canvas>f</canvas> g<p><svg-icon></svg-icon>h")
-    assert [b.text for b in leaf_blocks(page)] == ["so x=2 holds", "a b c", "d e f g", "h"]
+    assert [b.text for b in leaf_blocks(page)[0]] == ["so x=2 holds", "a b c", "d e f g", "h"]
+
+
+# Pages written by hand for the test, unlike those that the model learns from.
+TITLE, FIRST, LAST = "A harbour reopens", "The old harbour opened again on Monday after two years of work.", "Boats may enter until ten at night."
+STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{LAST}</p>"
+MENU = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/sport'>Sport</a></li></ul></nav>"
+END = "<footer><p>Write to our office at any time.</p></footer>"
+PAGES = {
+    "state of the page": f"<body class='has-sidebar no-banner'>{MENU}{STORY}{END}</body>",
+    "state of the article": f"<body>{MENU}<article class='post comments-open'>{STORY}</article>{END}</body>",
+    "form around all": f"<body><form id='aspnetForm' action='./'>{MENU}{STORY}{END}</form></body>",
+    "many frames": f"<body class='single sidebar-right'><div id='page'>{MENU}<div id='primary' class='content-area'><main id='main' class='site-main'>"
+                   f"<article class='post type-post hentry'><div class='entry-content'>{STORY}</div></article></main></div>{END}</div></body>",
+    "more comments than text": f"<body><article>{STORY}</article><div id='comments' class='comments-area'><ol class='comment-list'>"
+                               + "<li class='comment'><p>Some reader has written more words here than the article.</p></li>" * 9 + "</ol></div></body>",
+}
+
+
+@pytest.mark.parametrize("name", PAGES)
+def test_main_text_of_pages_unlike_the_learnt_ones(name):
+    assert main_text.trained().main_blocks([PAGES[name]]) == [[TITLE, FIRST, LAST]]
+
+
+@pytest.mark.parametrize("piece", ["if x <b and ", "<div>", "<div><p>a", "<li><div>", "<a \" > <b ' "])
+def test_long_pages_with_unclosed_tags_take_seconds(piece):
+    begin = time.monotonic()
+    main_text.trained().main_blocks([piece * (1_000_000 // len(piece))])
+    assert time.monotonic() - begin < 60
+
+
+def test_unclosed_comments_and_scripts_hide_the_rest():
+    for page in ("<p>a</p><!-- b <i>c</i> d", "<p>a</p><script>b > c", "<p>a</p> <!-- b"):
+        assert [b.text for b in leaf_blocks(page)[0]] == ["a"]

@@ -34,8 +34,8 @@ MOST_DIFFERENT = 2 * (POSITIONS // CHUNK) - 1
 MOST_UNFILED = 1e-5
 # Document ids, of eight bytes each, that may be broadcast to choose texts.
 BROADCAST_IDS = 1_000_000
-# Texts that show which shingles are frequent; decides the order of comparisons, not their result.
-ORDER_SAMPLE = 4000
+# Most shingles whose counts are sent to the tasks: the most frequent of all. They decide what is compared first, not the result.
+MOST_FREQUENT = 1_000_000
 _SALTS = mixed(np.arange(1, POSITIONS + 1, dtype=np.uint64))[:, None]
 
 
@@ -131,20 +131,30 @@ def _across(classes: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     """Pairs (a, b) from different components that may have enough in common.
 
     Of two such sets, ordered alike, the first (100 - ``percent``) percent
-    always share an element. Any order is right; shingles that are frequent in
-    a sample come last, so that a common passage brings no texts together.
+    always share an element. Any order is right; the shingles that most of the
+    texts hold come last, so that a common passage brings no texts together.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(
         broadcast_if_bounded(classes.select(F.col("id").alias("doc_id")), BROADCAST_IDS), "doc_id", "left_semi")
 
-    def shingles(sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
-        found = [shingle_set(text.as_py(), width, words) for text in sample.column("text")]
-        values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-        return values[counts > 1], counts[counts > 1]
-
-    chosen = classes.orderBy(F.xxhash64("id")).limit(ORDER_SAMPLE).select(F.col("id").alias("doc_id"))
-    frequent, counts = shingles(texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").toArrow())
+        for batch in batches:
+            found = [shingle_set(text.as_py(), width, words) for text in batch.column("text")]
+            values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+            yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(counts)], names=["key", "n"])
+
+    counted = cut_lineage(texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 2"))
+    least, left = 2**62, MOST_FREQUENT
+    for power, number in sorted(counted.groupBy(F.floor(F.log2("n"))).count().collect(), reverse=True):
+        left -= number
+        if left < 0:
+            break
+        least = 2**power
+    table = counted.where(F.col("n") >= least).toArrow()
+    frequent, counts = table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy()
+    order = np.argsort(frequent)
+    frequent, counts = frequent[order], counts[order]
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()

@@ -93,8 +93,9 @@ def balance_policy_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balance_as_of(spark: SparkSession, folder: str, instant: str = "2023-07-01T00:00:00Z") -> DataFrame:
-    i = Inputs(spark, folder)
-    return balances.balance_as_of(i.normalized, i.rates, i.companies, parse_instant(instant))
+    i, until = Inputs(spark, folder), parse_instant(instant)
+    payments = normalize.normalized_transactions(*[intervals.prune_feed(feed, None, until) for feed in (i.feeds.sepa, i.feeds.swift)])
+    return balances.balance_as_of(payments, i.rates, i.companies, until)
 
 
 def month_end_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,8 +321,13 @@ def swift_interval_scan(spark: SparkSession, folder: str, start: str = DEFAULT_R
 def keyset_page(spark: SparkSession, folder: str, rail: str = "sepa",
                 cursor: str = "2023-03-15T00:00:00Z", limit: int = 5000) -> DataFrame:
     i = Inputs(spark, folder)
-    feed = i.feeds.sepa if rail == "sepa" else i.feeds.swift
-    return intervals.keyset_page(normalize.normalize_rail(feed, rail), rail, parse_instant(cursor), limit)
+    feed, after = i.feeds.sepa if rail == "sepa" else i.feeds.swift, parse_instant(cursor)
+
+    def until(end: dt.datetime | None) -> DataFrame:
+        rows = normalize.normalize_rail(intervals.prune_feed(feed, after, end), rail).where(F.col("timestamp") > F.lit(after))
+        return rows.where(F.col("timestamp") <= F.lit(end)) if end else rows
+
+    return intervals.keyset_page(intervals.near_page(until, after, limit), rail, after, limit)
 
 
 def trade_id_lookup(spark: SparkSession, folder: str, trade_id: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,15 +14,21 @@ from ledgerline.operators.normalize import normalize_rail
 PAGE_ORDER = ["timestamp", "trade_id", "payer", "receiver", "amount", "currency", "fetched_at"]
 
 
-def prune_feed(feed: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Keep raw feed rows whose timestamp text can fall in [start, end].
+# Days after a cursor that are searched for a full page, one after the other, before all later time is.
+PAGE_DAYS = (1, 32, 366)
+
+
+def prune_feed(feed: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    """Keep raw feed rows whose timestamp text can fall in [start, end]; None leaves that end open.
 
     A string range on the raw text is a superset of the exact range (see
     ``text_window``) that Parquet pushes down to skip row groups; the exact
     test on the parsed instant follows in ``interval_scan``.
     """
-    lo, hi = text_window(start, end)
-    return feed.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
+    lo, hi = text_window(start or end, end or start)
+    if start:
+        feed = feed.where(F.col("timestamp") >= lo)
+    return feed.where(F.col("timestamp") < hi) if end else feed
 
 
 def interval_scan(feed: DataFrame, rail: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -52,6 +59,19 @@ def keyset_page(normalized: DataFrame, rail: str, cursor: dt.datetime, limit: in
     return page.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
 
 
+def near_page(rows_until: Callable[[dt.datetime | None], DataFrame], cursor: dt.datetime, limit: int) -> DataFrame:
+    """Rows behind the cursor that hold its next page, from as short a time as has enough of them.
+
+    ``rows_until(end)`` gives the rows between the cursor and ``end``, pruned by
+    file statistics; the last resort is all later rows (None). So a page in the
+    middle of a long history reads little more than itself."""
+    for days in PAGE_DAYS:
+        rows = rows_until(cursor + dt.timedelta(days=days))
+        if rows.limit(limit).count() >= limit:
+            return rows
+    return rows_until(None)
+
+
 def trade_id_lookup(normalized: DataFrame, trade_id: str | None = None) -> DataFrame:
     """Rows on either rail with the given trade id; by default the smallest
     trade id. The default is one value found by an aggregate first, so the

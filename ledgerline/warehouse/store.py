@@ -5,7 +5,8 @@ Layout below ``root``::
     company/                    snapshot, replaced whole
     rate/                       snapshot, replaced whole
     transaction/rail=R/month=M  payments, one partition per rail and month
-    findings/feed=F             what the latest refresh or load found wrong in a feed
+    findings/feed=F/after=T     what refreshes and loads found wrong in a feed, by the landing mark they went on from
+    marks/feed=F                landing time up to which a payment feed is checked
     staging/...                 rows staged before a partition is rewritten
 
 Every write goes through Spark's committer, so a failed task or a lost
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.functions.timestamps import month_range, month_start_instant, next_month
-from ledgerline.operators.intervals import interval_scan
+from ledgerline.operators.intervals import interval_scan, near_page
 from ledgerline.operators.keys import with_surrogate_key
 from ledgerline.operators.normalize import company_accounts, company_table, rate_table
 from ledgerline.operators.quality import company_findings, payment_findings, rate_findings
@@ -42,6 +43,10 @@ ONE_MICRO = dt.timedelta(microseconds=1)
 # refuse to write over existing data.
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
+# Bloom filters on the ids of stored payments: a lookup skips row groups without the id.
+ID_FILTERS = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.enabled#trade_id": "true",
+              "parquet.bloom.filter.adaptive.enabled": "true"}
+
 
 def write_table(df: DataFrame, path: str, if_exists: str = "replace",
                 partition_by: list[str] | None = None) -> None:
@@ -74,6 +79,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Times in the format that has file statistics.
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         # Rows removed by the latest ``interval_delete``.
         self.last_deleted = 0
 
@@ -109,6 +116,20 @@ class Warehouse:
         df = {"company": self.company, "rate": self.rate, "transaction": self.transactions}[table]()
         return df.where(F.col(key) == value).orderBy(*df.columns).limit(1)
 
+    def trades(self, trade_id: str) -> DataFrame:
+        """Stored payments with a trade id, on either rail."""
+        return self.transactions().where(F.col("trade_id") == trade_id)
+
+    def page(self, rail: str, cursor: dt.datetime, limit: int) -> DataFrame:
+        """The next ``limit`` stored payments of a rail after the cursor, by time and id."""
+        later = self.transactions().where((F.col("rail") == rail) & (F.col("timestamp") > F.lit(cursor))
+                                          & (F.col("month") >= F.lit(cursor.date().replace(day=1))))
+
+        def until(end: dt.datetime | None) -> DataFrame:
+            return later.where((F.col("timestamp") <= F.lit(end)) & (F.col("month") <= F.lit(end.date()))) if end else later
+
+        return near_page(until, cursor, limit).orderBy("timestamp", "id").limit(limit)
+
     def partition(self, rail: str, month: str | dt.date) -> DataFrame:
         start = month_start_instant(month).date()
         return self.transactions().where((F.col("rail") == rail) & (F.col("month") == F.lit(start)))
@@ -165,20 +186,38 @@ class Warehouse:
     # Findings
 
     def store_findings(self, feed_name: str, findings: DataFrame) -> None:
-        """Replace the stored findings of one feed."""
-        write_table(findings, f"{self.path('findings')}/feed={feed_name}", "replace")
+        """Replace the stored findings of one feed that is landed whole."""
+        write_table(findings, f"{self.path('findings')}/feed={feed_name}/after=0", "replace")
+
+    def landing_mark(self, feed_name: str) -> int:
+        """Landing time, in microseconds, up to which a feed is checked; 0 if it never was."""
+        try:
+            return self.spark.read.schema("latest long").parquet(f"{self.path('marks')}/feed={feed_name}").first()["latest"]
+        except AnalysisException:
+            return 0
 
     def check_payments(self, feeds: dict[str, DataFrame]) -> None:
         """Store what is wrong in the payment feeds of the given rails: rows that
-        no load can store, and missing parties or amounts. All rows are checked,
-        since one without a usable timestamp belongs to no month."""
+        no load can store, and missing parties or amounts, whatever their month.
+
+        Only rows that landed after the feed's mark are read, so a load costs as
+        much as what is new; a landing must be complete before it is checked.
+        The findings are stored under the mark they went on from: a check that
+        was cut short before it moved the mark is overwritten by the next."""
         for rail, feed in feeds.items():
-            self.store_findings(rail, payment_findings(feed, rail))
+            mark = self.landing_mark(rail)
+            new = feed.where(F.col("fetched_at") > F.timestamp_micros(F.lit(mark))) if mark else feed
+            latest = new.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+            if latest is None and mark:
+                continue
+            write_table(payment_findings(new, rail), f"{self.path('findings')}/feed={rail}/after={mark}", "replace")
+            if latest is not None:
+                write_table(self.spark.createDataFrame([(latest,)], "latest long"), f"{self.path('marks')}/feed={rail}", "replace")
 
     def findings(self) -> DataFrame:
-        """feed, record_key, finding, rows: what the latest refreshes and loads found."""
-        return (self.spark.read.schema(schemas.FINDINGS_TABLE).parquet(self.path("findings"))
-                .select(*schemas.FINDINGS_TABLE.names))
+        """feed, record_key, finding, rows: what all refreshes and loads found."""
+        stored = self.spark.read.schema(schemas.FINDINGS_TABLE).parquet(self.path("findings"))
+        return stored.groupBy("feed", "record_key", "finding").agg(F.sum("rows").alias("rows"))
 
     # Payments
 
@@ -188,11 +227,12 @@ class Warehouse:
         seen = Observation(f"partitions-{uuid.uuid4().hex[:8]}")
         # Rebalancing clusters rows by (rail, month) so each partition gets few
         # files, without the sampling pass of range partitioning; adaptive
-        # execution splits a (rail, month) that is too large for one task.
-        clustered = rows.hint("rebalance", "rail", "month")
+        # execution splits a (rail, month) that is too large for one task. Within
+        # a file rows go by time, so that its statistics tell row groups apart.
+        clustered = rows.hint("rebalance", "rail", "month").sortWithinPartitions("rail", "month", "timestamp")
         observed = clustered.observe(seen, F.collect_set(F.struct("rail", "month")).alias("parts"),
                                 F.count(F.lit(1)).alias("rows"))
-        (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**ID_FILTERS)
          .partitionBy("rail", "month").parquet(self.path("transaction")))
         metrics = seen.get
         written = {(p["rail"], p["month"]) for p in metrics["parts"]}

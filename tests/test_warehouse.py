@@ -247,3 +247,55 @@ def test_findings_are_stored_once(spark):
         wh.backfill({"sepa": feeds.sepa, "swift": feeds.swift}, "2023-03", "2023-04")
         assert rows(wh.findings(), ["feed", "record_key", "finding", "rows"]) == expected
     assert wh.transactions().count() == 2
+
+
+def _scanned(df) -> int:
+    """Rows that the only scan of a plan hands on after skipping row groups."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return leaves.apply(0).metrics().apply("numOutputRows").value()
+
+
+def test_lookups_and_pages_skip_row_groups(spark):
+    """20,000 made-up payments of one month in small row groups."""
+    start = parse_instant("2023-03-01T00:00:00Z")
+    sepa = spark.range(20_000).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("id"), F.lit("NL01").alias("payer"), F.lit("DE01").alias("receiver"),
+        F.lit(1).cast("decimal(18,4)").alias("amount"), F.lit("EUR").alias("currency"),
+        F.date_format(F.timestamp_seconds(F.lit(int(start.timestamp())) + F.pmod(F.xxhash64("id"), F.lit(2_600_000))),
+                      "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("timestamp"), F.lit(start).alias("fetched_at"))
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("parquet.block.size", "100000")
+    try:
+        wh = fresh(spark)
+        wh.load_month(sepa, "sepa", "2023-03")
+    finally:
+        settings.unset("parquet.block.size")
+    stored = wh.transactions().collect()
+    wanted = stored[7]
+    assert wh.trades(wanted["trade_id"]).collect() == [wanted]
+    assert _scanned(wh.trades(wanted["trade_id"])) < len(stored) / 4
+    cursor = parse_instant("2023-03-15T00:00:00Z")
+    page = wh.page("sepa", cursor, 100).collect()
+    assert page == sorted((r for r in stored if r["timestamp"].astimezone(dt.timezone.utc) > cursor), key=lambda r: (r["timestamp"], r["id"]))[:100]
+    near = wh.transactions().where((F.col("timestamp") > F.lit(cursor)) & (F.col("timestamp") <= F.lit(cursor + dt.timedelta(days=1))))
+    assert _scanned(near) < len(stored) / 4
+    assert wh.page("sepa", cursor, 30_000).count() == sum(r["timestamp"].astimezone(dt.timezone.utc) > cursor for r in stored)
+
+
+def test_a_second_load_checks_only_new_landings(spark):
+    first, second, bad = "2023-03-05T10:00:00Z", "2023-03-06T10:00:00Z", "2023-03-07T10:00:00Z"
+    rows_ = [("a", None, "DE01", d(1), "EUR", first, landed(first)), ("b", "NL01", "DE01", d(1), "EUR", "N/A", landed(first)),
+             ("a", None, "DE01", d(2), "EUR", second, landed(second)), ("c", "NL01", None, d(1), "EUR", "", landed(bad))]
+    feed = Feeds(spark, write_feeds(spark, sepa=rows_)).sepa
+    wh = fresh(spark)
+    wh.load_month(feed.where(F.col("fetched_at") <= F.lit(landed(first))), "sepa", "2023-03")
+    # What has been checked is not read again: a changed old row gives no finding.
+    changed = feed.withColumn("amount", F.when(F.col("fetched_at") > F.lit(landed(first)), F.col("amount")))
+    wh.load_month(changed, "sepa", "2023-03")
+    want = {("a", "payer:null"): 2, ("b", "timestamp:unusable"): 1, ("c", "receiver:null"): 1, ("c", "timestamp:unusable"): 1}
+    for _ in range(2):
+        assert {(r["record_key"], r["finding"]): r["rows"] for r in wh.findings().collect()} == want
+        # A check cut short before it moved its mark is repeated without doubling.
+        spark.createDataFrame([(int(landed(first).timestamp() * 1_000_000),)], "latest long").write.mode("overwrite").parquet(f"{wh.path('marks')}/feed=sepa")
+        wh.load_month(feed, "sepa", "2023-03")

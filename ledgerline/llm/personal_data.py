@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 # Characters before a match that are searched for context words.
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
+# Matches whose places are added up together, so that a text with very many takes time in proportion.
+BLOCK = 256
 
 _SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
@@ -77,25 +79,52 @@ KINDS = (
 )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _totals(sizes: Column) -> Column:
+    """Running total of an array; every step copies the totals so far."""
+    start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("all"))
+
+    def step(state: Column, size: Column) -> Column:
+        total = state["sum"] + size
+        return F.struct(total.alias("sum"), F.concat(state["all"], F.array(total)).alias("all"))
+
+    return F.aggregate(sizes, start, step, lambda state: state["all"])
+
+
+def _running_total(sizes: Column) -> Column:
+    """Running total of a long, non-empty array: per block, then shifted by the blocks before."""
+
+    def shifted(blocks: Column) -> Column:
+        before = F.transform(blocks, lambda block: F.element_at(block, -1))
+        return F.flatten(F.zip_with(blocks, _totals(before), lambda block, end: F.transform(
+            block, lambda total: total + end - F.element_at(block, -1))))
+
+    return _once(sizes, lambda all_sizes: _once(
+        F.transform(F.sequence(F.lit(1), F.size(all_sizes), F.lit(BLOCK)),
+                    lambda at: _totals(F.slice(all_sizes, at, BLOCK))), shifted))
+
+
 def _spans(text: Column, kind: Kind, least: float) -> Column:
     """Confirmed matches of one kind, in order, scored at least ``least``."""
     pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
 
-    def step(state: Column, pair: Column) -> Column:
+    def span(pair: Column, end: Column) -> Column:
         gap, found = pair["gap"], pair["found"]
-        begin = state["at"] + F.length(gap)
-        end = begin + F.coalesce(F.length(found), F.lit(0))
         near = F.lower(F.right(gap, F.lit(CONTEXT_CHARS))).rlike(rf"(?<!\p{{L}})(?:{kind.context})")
         score = F.lit(kind.prior) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
-        span = F.struct(F.lit(kind.name).alias("kind"), begin.alias("start"), end.alias("end"), score.alias("score"))
-        keep = found.isNotNull() & kind.confirm(found) & (score >= least)
-        return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+        return F.when(found.isNotNull() & kind.confirm(found) & (score >= least), F.struct(
+            F.lit(kind.name).alias("kind"), (end - F.length(found)).alias("start"), end.alias("end"), score.alias("score")))
+
+    def placed(pairs: Column) -> Column:
+        sizes = F.transform(pairs, lambda pair: F.length(pair["gap"]) + F.coalesce(F.length(pair["found"]), F.lit(0)))
+        return F.filter(F.zip_with(pairs, _running_total(sizes), span), lambda found: found.isNotNull())
 
-    spans = F.aggregate(pairs, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(kind.pattern), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.when(text.rlike(kind.pattern), _once(pairs, placed)).otherwise(F.array()).cast(f"array<{_SPAN}>")
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -96,6 +97,16 @@ def test_personal_data(spark, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("count", [1, 255, 256, 257, 40_000])
+def test_places_of_many_findings(spark, count):
+    """Texts with many made-up addresses of different lengths, against a plain search."""
+    text = "\U0001f600 " + " ".join(f"n{i * i} 10.0.{i}.1 <u{i}@mail.example>" for i in range(count))
+    row = personal_data.find_personal_data(spark.createDataFrame([(text,)], "text string")).first()
+    emails = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", text)]
+    ips = [("ip", *m.span()) for m in re.finditer(r"[0-9]+(?:\.[0-9]+){3}", text) if all(int(x) < 256 for x in m[0].split("."))]
+    assert [(s["kind"], s["start"], s["end"]) for s in row["spans"]] == emails + ips
+
+
 def test_mix_reaches_its_targets(odd_docs, no_docs):
     docs, texts = odd_docs
     schedule, sizes = mixing.mix(docs)

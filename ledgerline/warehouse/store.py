@@ -44,8 +44,9 @@ ONE_MICRO = dt.timedelta(microseconds=1)
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
 # Bloom filters on the ids of stored payments: a lookup skips row groups without the id.
-ID_FILTERS = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.enabled#trade_id": "true",
-              "parquet.bloom.filter.adaptive.enabled": "true"}
+# Most of a file is ids of random digits, which zstd halves and faster codecs leave as they are.
+PAYMENT_FILES = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.enabled#trade_id": "true",
+                 "parquet.bloom.filter.adaptive.enabled": "true", "compression": "zstd"}
 
 
 def write_table(df: DataFrame, path: str, if_exists: str = "replace",
@@ -221,18 +222,22 @@ class Warehouse:
 
     # Payments
 
+    def _staged(self, path: str) -> DataFrame:
+        """Staged rows, clustered for the write; adaptive execution splits a
+        (rail, month) that is too large for one task."""
+        return (self.spark.read.schema(schemas.TRANSACTION_TABLE).parquet(path)
+                .select(*schemas.TRANSACTION_COLUMNS).hint("rebalance", "rail", "month"))
+
     def _replace_partitions(self, rows: DataFrame, targets: list[tuple[str, dt.date]]) -> LoadReport:
         """Write keyed rows over the target partitions; targets that get no
-        row are overwritten empty. Other partitions are not touched."""
+        row are overwritten empty. Other partitions are not touched. Rows must
+        come clustered by (rail, month), so that each partition gets few files."""
         seen = Observation(f"partitions-{uuid.uuid4().hex[:8]}")
-        # Rebalancing clusters rows by (rail, month) so each partition gets few
-        # files, without the sampling pass of range partitioning; adaptive
-        # execution splits a (rail, month) that is too large for one task. Within
-        # a file rows go by time, so that its statistics tell row groups apart.
-        clustered = rows.hint("rebalance", "rail", "month").sortWithinPartitions("rail", "month", "timestamp")
-        observed = clustered.observe(seen, F.collect_set(F.struct("rail", "month")).alias("parts"),
-                                F.count(F.lit(1)).alias("rows"))
-        (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**ID_FILTERS)
+        # Within a file rows go by time, so that its statistics tell row groups apart.
+        ordered = rows.sortWithinPartitions("rail", "month", "timestamp")
+        observed = ordered.observe(seen, F.collect_set(F.struct("rail", "month")).alias("parts"),
+                                   F.count(F.lit(1)).alias("rows"))
+        (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**PAYMENT_FILES)
          .partitionBy("rail", "month").parquet(self.path("transaction")))
         metrics = seen.get
         written = {(p["rail"], p["month"]) for p in metrics["parts"]}
@@ -259,7 +264,9 @@ class Warehouse:
         for rail, feed in feeds.items():
             part = interval_scan(feed, rail, start, end)
             rows = part if rows is None else rows.unionByName(part)
-        keyed = with_surrogate_key(rows)
+        # One shuffle for both steps: ranges of time cluster the rows for the write and
+        # hold all copies of a payment, which the key numbers. It carries no ids yet.
+        keyed = with_surrogate_key(rows.repartitionByRange("rail", "timestamp", "trade_id"))
         targets = [(rail, m.date()) for rail in feeds for m in months]
         return self._replace_partitions(keyed, targets)
 
@@ -305,9 +312,7 @@ class Warehouse:
         fresh = with_surrogate_key(interval_scan(feed, rail, start, end))
         staging = f"{self.path('staging')}/reload-{uuid.uuid4().hex[:12]}"
         kept.unionByName(fresh).write.mode("errorifexists").partitionBy("rail", "month").parquet(staging)
-        staged = (self.spark.read.schema(schemas.TRANSACTION_TABLE).parquet(staging)
-                  .select(*schemas.TRANSACTION_COLUMNS))
-        return self._replace_partitions(staged, sorted((rail, d) for d in dates))
+        return self._replace_partitions(self._staged(staging), sorted((rail, d) for d in dates))
 
     def interval_delete(self, start: dt.datetime, end: dt.datetime) -> list[tuple[str, dt.date]]:
         """Delete stored payments with a timestamp in [start, end] on every rail.
@@ -324,10 +329,8 @@ class Warehouse:
         (touched.observe(counted, F.count(F.when(inside, 1)).alias("deleted"))
          .where(~inside).write.mode("errorifexists").partitionBy("rail", "month").parquet(staging))
         self.last_deleted = int(counted.get["deleted"])
-        staged = (self.spark.read.schema(schemas.TRANSACTION_TABLE).parquet(staging)
-                  .select(*schemas.TRANSACTION_COLUMNS))
         targets = sorted(self.existing_partitions(dates))
-        self._replace_partitions(staged, targets)
+        self._replace_partitions(self._staged(staging), targets)
         return targets
 
     # Checks

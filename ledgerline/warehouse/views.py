@@ -17,6 +17,9 @@ from ledgerline.warehouse.store import Warehouse, write_table
 
 # Each view's statement over the tables' folders and the views before it. The
 # rate table is small: adaptive execution broadcasts it once it has measured it.
+# Legs are dealt out once, by account and one of eight parts, in which equal legs
+# meet. So a busy account is spread over several tasks, and none has more than
+# eight sums to add up, however many tasks there are.
 VIEWS = {
     "transaction_enriched": """
         SELECT t.rail, t.trade_id, t.payer, t.receiver, t.amount, t.currency, t.timestamp, t.month,
@@ -25,12 +28,15 @@ VIEWS = {
         FROM {transaction} t JOIN {rate} r ON t.currency = r.currency""",
     "account_balance": """
         WITH legs AS (
-            SELECT DISTINCT leg.account, leg.signed
+            SELECT leg.account, leg.signed, pmod(hash(leg.signed), 8) AS part
             FROM (SELECT explode(array(struct(payer AS account, -eur_amount AS signed),
                                        struct(receiver AS account, eur_amount AS signed))) AS leg
                   FROM transaction_enriched WHERE eur_amount IS NOT NULL)
-            WHERE leg.account IS NOT NULL),
-        balances AS (SELECT account, sum(signed) AS sum FROM legs GROUP BY account)
+            WHERE leg.account IS NOT NULL
+            DISTRIBUTE BY account, part),
+        parts AS (SELECT account, part, sum(signed) AS signed
+                  FROM (SELECT DISTINCT account, part, signed FROM legs) GROUP BY account, part),
+        balances AS (SELECT account, sum(signed) AS sum FROM parts GROUP BY account)
         SELECT c.name, b.account, b.sum FROM balances b JOIN {company} c ON c.iban = b.account""",
     "interacted_countries": """
         SELECT DISTINCT pair.account, pair.interaction_country

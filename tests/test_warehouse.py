@@ -230,6 +230,46 @@ def test_views_follow_later_loads(spark, sf0001):
     assert got["published", "transaction_enriched"][0] < got["loaded", "transaction_enriched"][0]
 
 
+def test_a_load_shuffles_payments_once(spark, sf0001, monkeypatch):
+    wh, feeds, written = fresh(spark), Feeds(spark, sf0001), []
+    monkeypatch.setattr(wh, "_replace_partitions", lambda rows, targets: written.append(rows))
+    wh.load_months({"sepa": feeds.sepa, "swift": feeds.swift}, "2023-03", "2023-04")
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(rail") == 1
+
+
+def _shuffled(node) -> list[int]:
+    """Rows that each exchange of an executed plan wrote."""
+    own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+    children = node.children()
+    return own + [n for i in range(children.size()) for n in _shuffled(children.apply(i))]
+
+
+def test_the_balance_view_adds_up_few_sums_an_account(spark):
+    """2,000 made-up payments of different amounts between two accounts, on 64 shuffle partitions."""
+    at = "2023-03-01T00:00:00Z"
+    folder = write_feeds(spark, [(1, "A", "a", "['NL01']")], [("EUR", d(1), d(1))],
+                         [(str(i), "NL01", "DE01", d(i), "EUR", at, landed(at)) for i in range(1, 2001)])
+    wh, feeds = fresh(spark), Feeds(spark, folder)
+    wh.refresh_companies(feeds.companies)
+    wh.refresh_rates(feeds.rates)
+    wh.load_month(feeds.sepa, "sepa", "2023-03")
+    views.publish_views(wh)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64", "spark.sql.autoBroadcastJoinThreshold": "10MB"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        balance = spark.table("account_balance")
+        assert [tuple(r) for r in balance.collect()] == [("A", "NL01", d(-2001000))]
+        legs, *sums = sorted(_shuffled(balance._jdf.queryExecution().executedPlan()), reverse=True)
+        assert legs == 4000 and sum(sums) <= 2 * 8
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+        views.drop_views(spark)
+
+
 def test_findings_are_stored_once(spark):
     folder = write_feeds(
         spark, companies=[(1, "A", None, "['X1']"), (1, "A", None, "['X1']"), (2, "B", "b", "['X1','X2']")],

@@ -20,6 +20,8 @@ from ledgerline.operators.sizing import broadcast_if_bounded
 
 # Labelled documents to learn from; chosen by a hash of their id.
 SAMPLE_DOCUMENTS = 6000
+# Texts whose lines a task holds in memory at a time.
+SCORED_TOGETHER = 500
 
 _UPPER = bytes(range(65, 91))
 _LETTERS = _UPPER + bytes(range(97, 123)) + bytes(range(128, 256))
@@ -137,8 +139,10 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            yield pa.record_batch([*batch.columns, pa.array(model.score(texts))], names=[*batch.schema.names, "score"])
+            for at in range(0, batch.num_rows, SCORED_TOGETHER):
+                part = batch.slice(at, SCORED_TOGETHER)
+                texts = part.column("text").cast(pa.binary()).to_pylist()
+                yield pa.record_batch([*part.columns, pa.array(model.score(texts))], names=[*part.schema.names, "score"])
 
     return rest.mapInArrow(add, rest.withColumn("score", F.lit(0.0)).schema)
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -111,7 +112,35 @@ def test_unusual_payments_with_a_busy_payer(spark):
             expected[i] = (len(history), float(sum(history)) / len(history))
     got = {r["trade_id"]: (r["history"], r["usual_eur"]) for r in unusual_payments(_payments(spark, rows), rates).collect()}
     assert got == expected and {"x0", "x1"} <= got.keys() and not {"x2", "x3"} & got.keys()
-    # No window may hold all payments of a payer: the only one without the hour has one row an hour.
+    # No window may hold all payments of a payer: the only one by payer alone has one row an hour.
     plan = unusual_payments(_payments(spark, rows), rates)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Window [") == 2 and unusual_payments(_payments(spark, rows[:0]), rates).count() == 0
     assert unusual_payments(_payments(spark, rows).withColumn("payer", F.lit(None).cast("string")), rates).count() == 0
+
+
+def test_unusual_payments_with_odd_rows(spark):
+    """Nulls, copies, refunds and times before 1970, at the edges of hours and of the 90 days."""
+    rng, start, span = random.Random(8), _at("1969-11-30T22:00"), dt.timedelta(days=90)
+    edges = [dt.timedelta(microseconds=m) for m in (0, 0, 1, -1)] + [dt.timedelta(minutes=20)]
+    rows = [(f"r{i}", rng.choice([None, "", "A", "A", "B"]), rng.choice([None, -5, 0, 1, 2, 400]), rng.choice(["EUR", "EUR", "EUR", "eur", None]),
+             start + dt.timedelta(hours=rng.randrange(4), days=90 * rng.randrange(3)) + rng.choice(edges)) for i in range(1200)]
+    rows += rows[::5]
+    known = {r for r in rows if r[1] is not None and r[2] is not None and r[3] == "EUR"}
+    expected = []
+    for i, payer, amount, _, at in known:
+        history = [r[2] for r in known if r[1] == payer and at - span <= r[4] < at]
+        if len(history) >= 10 and sum(history) > 0 and amount * len(history) >= 2 * sum(history):
+            expected.append((i, len(history), sum(history) / len(history)))
+    found = unusual_payments(_payments(spark, rows), spark.createDataFrame([("EUR", d(1), d(1))], schemas.RATE_FEED), factor=2)
+    assert sorted((r["trade_id"], r["history"], r["usual_eur"]) for r in found.collect()) == sorted(expected) and expected
+
+
+def test_unusual_payments_remove_copies_once(spark):
+    at = _at("2024-01-01T00:00")
+    found = jobs.unusual_payments(spark, write_feeds(
+        spark, rates=[("EUR", d(1), d(1))], sepa=[("1", "A", "B", d(1), "EUR", "2024-01-01T00:00:00Z", at)],
+        swift=[("1", "A", "B", d(1), "EUR", "2024-01-01T00:00:00Z", at)]))
+    assert found.collect() == []
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # All uses read one shuffle by whole payment, and no frame moves along with the rows.
+    assert len(re.findall(r"[+:]- Exchange hashpartitioning\([^)]*receiver", plan)) == 1 and "specifiedwindowframe(RangeFrame, -" not in plan
